@@ -7,10 +7,9 @@ returns a DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from logrank.functions.reports import render_ranked_array
 from logrank.operators import parsing, ranking, windows
+from logrank.operators.reports import reports_from_ranked
 from logrank.sources.tables import read_table
 
 # The live job's ranking: 1-hour windows every 5 minutes, top 10.
@@ -93,11 +92,7 @@ def file_hourly_top_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_report(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """The file job's printed report per hour, ending with its trailer."""
-    top = ranking.top_n_array(file_hourly_top_urls(spark, folder))
-    return top.select(
-        "window_end",
-        render_ranked_array(F.col("window_end"), F.col("top"), tz, trailer=True).alias("report"),
-    )
+    return reports_from_ranked(file_hourly_top_urls(spark, folder), tz, trailer=True)
 
 
 def mock_log_lines(spark: SparkSession, folder: str) -> DataFrame:

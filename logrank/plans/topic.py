@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logrank.functions.reports import render_ranked_array, search_document_json
+from logrank.functions.parsing import format_line
 from logrank.operators import offsets, parsing, ranking, windows
+from logrank.operators.reports import documents_from_reports, reports_from_ranked
 from logrank.sources.tables import read_table
 
 # Topic the live job subscribes to, and the consumer group it resumes as.
@@ -49,37 +50,16 @@ def trending_urls(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.top_n(trending_counts(topic_events(spark, folder)), LIVE_TOP)
 
 
-def reports_from_ranked(ranked: DataFrame, tz: str = "UTC", trailer: bool = False) -> DataFrame:
-    """``window_end, report`` from ranked rows (at most N per window)."""
-    top = ranking.top_n_array(ranked)
-    return top.select(
-        "window_end",
-        render_ranked_array(F.col("window_end"), F.col("top"), tz, trailer).alias("report"),
-    )
-
-
 def trending_report(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     return reports_from_ranked(trending_urls(spark, folder), tz)
 
 
-def documents_from_reports(reports: DataFrame) -> DataFrame:
-    """``window_end, data, create_time, doc``: one search document per report."""
-    return reports.select(
-        "window_end",
-        F.col("report").alias("data"),
-        F.timestamp_millis("window_end").alias("create_time"),
-        search_document_json(F.col("report"), F.col("window_end")).alias("doc"),
-    )
-
-
 def search_documents(spark: SparkSession, folder: str) -> DataFrame:
     return documents_from_reports(trending_report(spark, folder))
 
 
 def mock_log_records(events: DataFrame, topic: str = LOG_TOPIC) -> DataFrame:
     """Unkeyed records whose values are the events' canonical log lines."""
-    from logrank.functions.parsing import format_line
-
     return events.select(
         F.lit(topic).alias("topic"),
         F.lit(None).cast("string").alias("key"),
