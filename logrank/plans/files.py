@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logrank.operators import parsing, ranking, windows
+from logrank.functions.timeutil import HOUR_MS
+from logrank.operators import heavy_hitters, parsing, ranking, windows
 from logrank.operators.reports import reports_from_ranked
 from logrank.sources.tables import read_table
 
@@ -99,3 +100,9 @@ def mock_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical lines of every accepted event: the file job's test feed."""
     return format_access_log(spark, folder).select("line")
 
+
+
+def approx_hourly_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+    """URLs above 1% of an hour's requests, counted within 0.1% of the hour."""
+    return heavy_hitters.heavy_hitters(file_events(spark, folder), HOUR_MS, "url",
+                                       support=0.01, error=0.001)

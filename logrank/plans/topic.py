@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logrank.functions.parsing import format_line
-from logrank.operators import offsets, parsing, ranking, windows
+from logrank.functions.timeutil import HOUR_MS
+from logrank.operators import lateness, offsets, parsing, ranking, windows
 from logrank.operators.reports import documents_from_reports, reports_from_ranked
 from logrank.sources.tables import read_table
 
@@ -79,3 +80,13 @@ def resume_from_committed_offsets(spark: SparkSession, folder: str,
     start = offsets.resume_positions(recs, read_table(spark, folder, "group_offsets"),
                                      group, topic)
     return offsets.records_from(recs, start, topic)
+
+
+def late_events_hourly(spark: SparkSession, folder: str, delay_ms: int = 5000) -> DataFrame:
+    """Topic events that arrived after the watermark had closed their hour."""
+    events = topic_events(spark, folder).select(
+        "partition", "offset", "broker_time", "event_ms", "event_time"
+    )
+    late = lateness.late_events(events, ["broker_time", "partition", "offset"], HOUR_MS,
+                                delay_ms)
+    return late.select("partition", "offset", "event_time", "window_end", "watermark_ms")
