@@ -133,7 +133,7 @@ def parse_kafka_records(records: DataFrame, topic: str) -> DataFrame:
 
 
 def with_source_host(lines: DataFrame, files: DataFrame,
-                     max_files_to_broadcast: int = 2_000_000) -> DataFrame:
+                     max_files_to_broadcast: int = 200_000) -> DataFrame:
     """Attach each line's ``source_host`` from the file manifest.
 
     The manifest has one row per file, so it is broadcast when its row count is

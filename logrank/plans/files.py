@@ -6,11 +6,18 @@ returns a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logrank.functions.timeutil import HOUR_MS
 from logrank.operators import heavy_hitters, parsing, ranking, windows
 from logrank.operators.reports import reports_from_ranked
+from logrank.plans.topic import LOG_TOPIC
+from logrank.session import new_run_folder
+from logrank.sources import kafka
+from logrank.sources.logs import write_log_lines
 from logrank.sources.tables import read_table
 
 # The live job's ranking: 1-hour windows every 5 minutes, top 10.
@@ -96,9 +103,26 @@ def hourly_report(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFram
     return reports_from_ranked(file_hourly_top_urls(spark, folder), tz, trailer=True)
 
 
-def mock_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Canonical lines of every accepted event: the file job's test feed."""
-    return format_access_log(spark, folder).select("line")
+def mock_log_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Unkeyed topic records carrying every event's canonical line: the live
+    job's test feed. Publish them with :func:`logrank.sources.kafka.write_kafka_lines`."""
+    return kafka.producer_records(format_access_log(spark, folder), LOG_TOPIC, value="line")
+
+
+def replay_log_files_to_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Every shipped line, verbatim, as a topic record keyed by the server
+    that wrote its file (null when the manifest does not name one)."""
+    lines = log_lines(spark, folder).where(F.col("value").isNotNull())
+    keyed = parsing.with_source_host(lines, read_table(spark, folder, "log_files"))
+    return kafka.producer_records(keyed, LOG_TOPIC, key="source_host", value="value")
+
+
+def mock_log_file_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every event's canonical line to a fresh text log folder, replacing
+    its content, and return the folder's lines as read back."""
+    target = os.path.join(new_run_folder(spark, "mock_log_file_write"), "logs")
+    write_log_lines(format_access_log(spark, folder), target)
+    return spark.read.text(target).select(F.col("value").alias("line"))
 
 
 

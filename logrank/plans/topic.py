@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logrank.functions.parsing import format_line
 from logrank.functions.timeutil import HOUR_MS
 from logrank.operators import lateness, offsets, parsing, ranking, windows
 from logrank.operators.reports import documents_from_reports, reports_from_ranked
@@ -59,15 +58,6 @@ def search_documents(spark: SparkSession, folder: str) -> DataFrame:
     return documents_from_reports(trending_report(spark, folder))
 
 
-def mock_log_records(events: DataFrame, topic: str = LOG_TOPIC) -> DataFrame:
-    """Unkeyed records whose values are the events' canonical log lines."""
-    return events.select(
-        F.lit(topic).alias("topic"),
-        F.lit(None).cast("string").alias("key"),
-        format_line("ip", "event_ms", "url").alias("value"),
-    )
-
-
 def consumer_group_lag(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.consumer_group_lag(read_table(spark, folder, "group_offsets"),
                                       records(spark, folder))

@@ -74,12 +74,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of table ``name``: every file under ``folder`` whose name
-    matches ``<name>.parquet`` or ``<name>-*.parquet`` is a new chunk."""
+                 max_files_per_trigger: int | None = None,
+                 glob: str | None = None) -> DataFrame:
+    """Streaming read of table ``name`` with its declared schema: every file in
+    ``folder`` matching ``glob`` (default ``<name>*.parquet``) is a new chunk,
+    taken once, oldest first."""
     reader = (
         spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
+        .option("pathGlobFilter", glob or f"{name}*.parquet")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
