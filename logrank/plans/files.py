@@ -122,7 +122,7 @@ def mock_log_file_write(spark: SparkSession, folder: str) -> DataFrame:
     its content, and return the folder's lines as read back."""
     target = os.path.join(new_run_folder(spark, "mock_log_file_write"), "logs")
     write_log_lines(format_access_log(spark, folder), target)
-    return spark.read.text(target).select(F.col("value").alias("line"))
+    return spark.read.text(target, lineSep="\n").select(F.col("value").alias("line"))
 
 
 
