@@ -29,12 +29,14 @@ def _col(c: Column | str) -> Column:
 
 
 def line_tokens(value: Column | str) -> Column:
-    """Split a line at every single space after dropping trailing spaces.
+    """Split a line at single spaces after dropping trailing spaces.
 
     Only U+0020 is stripped; tabs and carriage returns stay in the tokens.
     Adjacent spaces give empty tokens and an empty line is one empty token.
+    Only the first three tokens matter, so the split stops after the third
+    space and the rest of a long line is never scanned for separators.
     """
-    return F.split(F.rtrim(_col(value)), " ", -1)
+    return F.split(F.rtrim(_col(value)), " ", 4)
 
 
 def epoch_ms_token(token: Column) -> Column:

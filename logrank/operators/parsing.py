@@ -47,8 +47,14 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
 
 
 def accepted_events(df: DataFrame, value: str = "value") -> DataFrame:
-    """Parsed rows without an error: the events every counting job uses."""
-    return with_parsed_fields(df, value).where(F.col("error").isNull())
+    """Parsed rows without an error: the events every counting job uses.
+
+    A line has no error exactly when it has a URL token and a usable time, and
+    testing those two fields is cheaper than evaluating the error label.
+    """
+    return with_parsed_fields(df, value).where(
+        F.col("url").isNotNull() & F.col("event_ms").isNotNull()
+    )
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
