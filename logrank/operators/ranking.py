@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logrank.session import state_root
+
 
 def _order(count: str, key: str) -> list[Column]:
     return [F.col(count).desc(), F.col(key).desc()]
@@ -16,15 +18,59 @@ def _order(count: str, key: str) -> list[Column]:
 
 def rank_per_window(counts: DataFrame, window: str = "window_end", key: str = "url",
                     count: str = "count") -> DataFrame:
-    """``window_end, rank, url, count`` for every row of ``counts``.
+    """``window_end, rank, url, count`` for every row of ``counts``, with one
+    sort per window after a shuffle by window.
 
-    One sort per window after a shuffle by window: every row of a window is
-    ranked, so the window is the unit of work.
+    Right when windows are of similar size: each window is one task's work.
+    See :func:`rank_per_window_balanced` when one window may hold a large
+    share of all rows.
     """
     spec = Window.partitionBy(window).orderBy(*_order(count, key))
     return counts.select(window, F.row_number().over(spec).alias("rank"), key, count)
 
 
+def rank_per_window_balanced(counts: DataFrame, window: str = "window_end", key: str = "url",
+                             count: str = "count", partitions: int | None = None) -> DataFrame:
+    """The same ranks as :func:`rank_per_window`, without giving a whole window
+    to one task.
+
+    Rows are range-partitioned on (window, count desc, key desc), so a large
+    window spans several partitions of similar size, and are sorted within
+    partitions and checkpointed, which fixes each row's partition and
+    position. A row's rank is its position in its partition plus the number
+    of rows of the same window in earlier partitions. That offset comes from a
+    table with one row per (partition, window) pair, at most ``partitions +
+    windows`` rows, which is joined back. Everything stays in the JVM.
+    """
+    spark = counts.sparkSession
+    state_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(window).asc(), *_order(count, key)]
+    ranged = (
+        counts.select(window, key, count)
+        .repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .checkpoint()
+    )
+    # The id is partition index * 2^33 + position in the partition.
+    placed = ranged.withColumn("_pos", F.monotonically_increasing_id()).withColumn(
+        "_part", F.shiftright(F.col("_pos"), 33)
+    )
+    per_part = placed.groupBy("_part", window).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")
+    )
+    earlier = Window.partitionBy(window).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = per_part.select(
+        "_part", window, "_first",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+    )
+    joined = placed.join(offsets, ["_part", window])
+    rank = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
+    return joined.select(window, rank.alias("rank"), key, count)
+
+
 def top_n(counts: DataFrame, n: int, window: str = "window_end", key: str = "url",
           count: str = "count") -> DataFrame:
     """The first ``n`` ranks of every window; fewer where a window has fewer keys.
@@ -38,6 +84,15 @@ def top_n(counts: DataFrame, n: int, window: str = "window_end", key: str = "url
     return rank_per_window(counts, window, key, count).where(F.col("rank") <= n)
 
 
+def top_n_by(counts: DataFrame, n: int, groups: list[str], key: str = "url",
+             count: str = "count") -> DataFrame:
+    """First ``n`` ranks within each combination of ``groups``, columns
+    ``*groups, rank, key, count``; a window-group limit like :func:`top_n`."""
+    spec = Window.partitionBy(*groups).orderBy(*_order(count, key))
+    ranked = counts.select(*groups, F.row_number().over(spec).alias("rank"), key, count)
+    return ranked.where(F.col("rank") <= n)
+
+
 def top_n_array(ranked: DataFrame, window: str = "window_end", key: str = "url",
                 count: str = "count") -> DataFrame:
     """``window_end, top``: a window's ranked rows as one ordered

@@ -77,7 +77,9 @@ def hourly_request_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_urls_per_window(spark: SparkSession, folder: str) -> DataFrame:
-    return ranking.rank_per_window(sliding_url_counts(spark, folder))
+    """Every URL of every sliding hour, ranked; a busy window is split across
+    tasks rather than sorted by one."""
+    return ranking.rank_per_window_balanced(sliding_url_counts(spark, folder))
 
 
 def file_trending_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,3 +132,19 @@ def approx_hourly_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     """URLs above 1% of an hour's requests, counted within 0.1% of the hour."""
     return heavy_hitters.heavy_hitters(file_events(spark, folder), HOUR_MS, "url",
                                        support=0.01, error=0.001)
+
+
+def hourly_top_urls_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    """The file job per server: top 5 URLs per clock hour and source host.
+
+    Lines of files without a manifest row, or without a host, are grouped
+    under a null host.
+    """
+    lines = parsing.with_source_host(log_lines(spark, folder),
+                                     read_table(spark, folder, "log_files"))
+    events = parsing.accepted_events(lines)
+    counts = windows.tumbling_counts(events.withColumn(
+        "host_url", F.struct("source_host", "url")), FILE_SIZE, key="host_url")
+    flat = counts.select("window_end", F.col("host_url.source_host").alias("source_host"),
+                         F.col("host_url.url").alias("url"), "count")
+    return ranking.top_n_by(flat, FILE_TOP, ["source_host", "window_end"])

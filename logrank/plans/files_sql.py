@@ -121,3 +121,21 @@ HOURLY_REPORT = (
     "  || repeat('=', 29) AS report\n"
     "FROM (" + FILE_HOURLY_TOP_URLS + ") GROUP BY window_end\n"
 )
+
+HOURLY_TOP_URLS_BY_HOST = (
+    PARSED_LOG_LINES
+    + """
+, counts AS (
+  SELECT f.source_host, (e.ms - ((e.ms % 3600000) + 3600000) % 3600000) + 3600000 AS window_end,
+         e.url, count(*) AS "count"
+  FROM ev e LEFT JOIN log_files f ON e.file_name = f.file_name
+  GROUP BY 1, 2, 3
+)
+SELECT * FROM (
+  SELECT source_host, window_end,
+         CAST(row_number() OVER (PARTITION BY source_host, window_end
+                                 ORDER BY "count" DESC, url DESC) AS INTEGER) AS rank,
+         url, "count"
+  FROM counts) WHERE rank <= 5
+"""
+)

@@ -80,3 +80,16 @@ def late_events_hourly(spark: SparkSession, folder: str, delay_ms: int = 5000) -
     late = lateness.late_events(events, ["broker_time", "partition", "offset"], HOUR_MS,
                                 delay_ms)
     return late.select("partition", "offset", "event_time", "window_end", "watermark_ms")
+
+
+def late_events_per_hour(spark: SparkSession, folder: str, delay_ms: int = 5000) -> DataFrame:
+    """Per clock hour of event time: events that arrived after the watermark
+    had closed the hour, and the worst and median lateness in ms (how far the
+    watermark had passed the hour's end)."""
+    late = late_events_hourly(spark, folder, delay_ms)
+    behind = F.col("watermark_ms") - F.col("window_end")
+    return late.groupBy("window_end").agg(
+        F.count(F.lit(1)).alias("late_events"),
+        F.max(behind).alias("max_late_ms"),
+        F.percentile_approx(behind, 0.5).alias("median_late_ms"),
+    )

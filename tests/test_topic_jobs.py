@@ -116,3 +116,12 @@ def test_heavy_hitters_small_summaries(spark):
            for r in heavy_hitters(events, 3600000, support=0.1, error=0.05).collect()}
     assert set(got) == {"/hot", "/warm"}
     assert 400 - 50 <= got["/hot"] <= 400 and 150 - 50 <= got["/warm"] <= 150
+
+
+def test_late_events_per_hour(spark, sf_small):
+    late = topic.late_events_hourly(spark, sf_small).toPandas()
+    late["behind"] = late.watermark_ms - late.window_end
+    expected = late.groupby("window_end").agg(n=("behind", "size"), worst=("behind", "max"))
+    got = {r.window_end: (r.late_events, r.max_late_ms)
+           for r in topic.late_events_per_hour(spark, sf_small).collect()}
+    assert got == {w: (int(r.n), int(r.worst)) for w, r in expected.iterrows()}

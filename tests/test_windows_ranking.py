@@ -110,3 +110,24 @@ def test_report_ignores_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert reports[T + H] == REPORT
     assert json.loads(docs[T + H])["create_time"] == "2020-07-23T09:00:00.000Z"
+
+
+def test_balanced_ranking_equals_window_ranking(spark, sf_small):
+    from logrank.plans import files
+
+    counts = files.sliding_url_counts(spark, sf_small)
+    plain = ranking.rank_per_window(counts)
+    for parts in (1, 13):
+        balanced = ranking.rank_per_window_balanced(counts, partitions=parts)
+        assert balanced.exceptAll(plain).count() == 0
+        assert plain.exceptAll(balanced).count() == 0
+
+
+def test_balanced_ranking_splits_a_hot_window(spark):
+    # One window with 5000 keys and a few small ones: the big window must be
+    # spread over several partitions and still get ranks 1..5000.
+    rows = [(1, f"/u{i:05d}", i % 7) for i in range(5000)] + [(2, "/a", 1), (3, "/b", 2)]
+    counts = spark.createDataFrame(rows, "window_end BIGINT, url STRING, count BIGINT")
+    balanced = ranking.rank_per_window_balanced(counts, partitions=8)
+    plain = ranking.rank_per_window(counts)
+    assert sorted(balanced.collect()) == sorted(plain.collect())
