@@ -3,9 +3,8 @@
 Per-partition bounds come from a two-phase aggregation of the records, so the
 records are scanned once and only one row per partition is shuffled. The
 results have one row per topic partition, a count fixed by the topic's layout
-rather than its volume. Joins against those aggregates are left to adaptive
-execution, which measures the aggregate once it exists and broadcasts it when
-it is small; checking its size up front would scan the records twice.
+rather than its volume, so they are broadcast: a bound known from the topic's
+metadata, where counting rows first would scan the records twice.
 """
 
 from __future__ import annotations
@@ -33,7 +32,7 @@ def consumer_group_lag(group_offsets: DataFrame, records: DataFrame) -> DataFram
     """Per stored position: partition bounds, lag to the end, and whether the
     position lies outside the records that still exist."""
     bounds = partition_bounds(records)
-    joined = group_offsets.join(bounds, ["topic", "partition"], "left")
+    joined = group_offsets.join(F.broadcast(bounds), ["topic", "partition"], "left")
     c = F.col("committed_offset")
     return joined.select(
         "group_id", "topic", "partition", "committed_offset", "first_offset", "end_offset",
@@ -66,10 +65,14 @@ def resume_positions(records: DataFrame, group_offsets: DataFrame, group: str,
 
 def records_from(records: DataFrame, start: DataFrame, topic: str) -> DataFrame:
     """``partition, offset, line`` of the records at or after each partition's
-    start. The start table has one row per partition, so adaptive execution
-    broadcasts it and the records are filtered without a shuffle."""
+    start.
+
+    The start table has one row per partition of one topic, a count set by
+    the topic's layout and never by its volume, so it is broadcast and the
+    records are filtered where they are read, without a shuffle.
+    """
     recs = records.where(F.col("topic") == topic)
-    joined = recs.join(start, "partition", "inner")
+    joined = recs.join(F.broadcast(start), "partition", "inner")
     return joined.where(F.col("offset") >= F.col("start_offset")).select(
         "partition", "offset", decode_utf8("value").alias("line")
     )

@@ -8,14 +8,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job expects: UTC session time (reports and windows are
-# defined in UTC), adaptive execution for runtime re-planning and skew
-# splitting, and no web UI.
+# Settings the jobs are tuned for: UTC session time, adaptive execution for
+# runtime re-planning and skew splitting, streaming state in RocksDB (off-heap
+# and spilling to local disk, with changelog checkpoints, so window state can
+# outgrow executor memory), and no web UI. The jobs' results do not depend on
+# the session time zone.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
