@@ -166,3 +166,24 @@ def test_search_index_replay_replaces(spark, sf_small):
     got = sorted((r.window_end, r.data) for r in state.collect())
     assert got == sorted((r.window_end, r.data) for r in closed.collect())
     assert {r.index_name for r in state.collect()} == {"url_hours_count"}
+
+
+def test_chained_top_n_arrays_match_batch(spark, scratch, sf_small):
+    from logrank.streaming.windows import top_n_arrays, window_counts, with_event_time
+
+    events = jobs.topic_events(stream_table(spark, sf_small, "log_messages"), "test-top10")
+    counts = window_counts(with_event_time(events), "1 hour", "5 minutes")
+    arrays = top_n_arrays(counts, 10, buckets=4).select(
+        F.unix_millis("window.end").alias("window_end"), "top")
+    out = os.path.join(scratch, "arrays")
+    query = (arrays.writeStream.outputMode("append").format("parquet")
+             .option("checkpointLocation", os.path.join(scratch, "cp"))
+             .option("path", out).trigger(availableNow=True).start())
+    jobs.await_done(query)
+    got = {r.window_end: [(x["count"], x.url) for x in r.top]
+           for r in spark.read.parquet(out).collect()}
+    batch = topic.trending_urls(spark, sf_small).toPandas()
+    m = topic.topic_events(spark, sf_small).agg(F.max("event_ms")).first()[0]
+    closed = _closed(batch, m).sort_values(["window_end", "rank"])
+    expected = {w: list(zip(g["count"], g.url)) for w, g in closed.groupby("window_end")}
+    assert got == expected
