@@ -10,12 +10,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from logrank.functions.timeutil import HOUR_MS
 from logrank.operators import heavy_hitters, parsing, ranking, windows
 from logrank.operators.reports import reports_from_ranked
 from logrank.plans.topic import LOG_TOPIC
-from logrank.session import new_run_folder
+from logrank.session import new_run_folder, state_root
+from logrank.sources.console import print_reports
 from logrank.sources import kafka
 from logrank.sources.logs import write_log_lines
 from logrank.sources.tables import read_table
@@ -25,6 +27,13 @@ LIVE_SIZE, LIVE_SLIDE, LIVE_TOP = "1 hour", "5 minutes", 10
 # The file job's ranking: clock hours, top 5.
 FILE_SIZE, FILE_TOP = "1 hour", 5
 
+QUARANTINE_SCHEMA = StructType([
+    StructField("file_name", StringType()),
+    StructField("line_no", LongType()),
+    StructField("value", StringType()),
+    StructField("error", StringType()),
+])
+
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "log_lines")
@@ -39,8 +48,13 @@ def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
     return parsing.parse_access_log(log_lines(spark, folder))
 
 
-def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return parsing.quarantine_bad_lines(log_lines(spark, folder))
+def quarantine_bad_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the lines that do not parse, with their error, to their own
+    Parquet folder (a new one under the state folder unless ``target`` is
+    given) and return that folder's content."""
+    target = target or os.path.join(new_run_folder(spark, "quarantine_bad_lines"), "quarantine")
+    parsing.quarantine_bad_lines(log_lines(spark, folder)).write.mode("overwrite").parquet(target)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(target)
 
 
 def validate_log_lines_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,14 +109,29 @@ def top_urls_overall(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.top_overall(url_counts(spark, folder), LIVE_TOP)
 
 
-def file_hourly_top_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """The file job: top 5 URLs per clock hour of the log files."""
+def hourly_top_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 5 URLs per clock hour of the log files."""
     return ranking.top_n(tumbling_url_counts(spark, folder), FILE_TOP)
 
 
+def file_hourly_top_urls(spark: SparkSession, folder: str, console: bool = True,
+                         tz: str = "UTC") -> DataFrame:
+    """The file job: rank the top 5 URLs of every hour, print each hour's
+    report, and return the ranked rows.
+
+    The ranking (at most 5 rows per hour) is checkpointed once, so printing
+    and the caller's use of the rows do not compute it twice.
+    """
+    state_root(spark)
+    ranked = hourly_top_urls(spark, folder).checkpoint()
+    if console:
+        print_reports(reports_from_ranked(ranked, tz, trailer=True))
+    return ranked
+
+
 def hourly_report(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """The file job's printed report per hour, ending with its trailer."""
-    return reports_from_ranked(file_hourly_top_urls(spark, folder), tz, trailer=True)
+    return reports_from_ranked(hourly_top_urls(spark, folder), tz, trailer=True)
 
 
 def mock_log_publish(spark: SparkSession, folder: str) -> DataFrame:
