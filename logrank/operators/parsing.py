@@ -46,6 +46,21 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     )
 
 
+ACCEPTED = "accepted"
+
+
+def with_acceptance(df: DataFrame, value: str = "value") -> DataFrame:
+    """Parsed fields plus a boolean ``accepted`` column, with no rows removed.
+
+    Counting jobs take this and count only accepted rows inside their
+    aggregation. A row filter would be pushed below the parsing projection
+    and evaluate the whole parse a second time per row; a conditional count
+    evaluates it once.
+    """
+    parsed = with_parsed_fields(df, value)
+    return parsed.withColumn(ACCEPTED, F.col("url").isNotNull() & F.col("event_ms").isNotNull())
+
+
 def accepted_events(df: DataFrame, value: str = "value") -> DataFrame:
     """Parsed rows without an error: the events every counting job uses.
 

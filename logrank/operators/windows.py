@@ -8,31 +8,53 @@ sends one row per task and window, not one row per event.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logrank.functions.timeutil import duration_ms, window_end_ms
 
+# Every function takes ``accepted``: the name of a boolean column marking the
+# rows to count, or None to count every row. Rows that are not accepted are
+# left out by the aggregation itself (a conditional count, then dropping
+# groups with nothing counted), so the input needs no row filter.
 
-def count_by_key(events: DataFrame, key: str = "url") -> DataFrame:
+
+def _count(accepted: str | None, name: str = "count") -> Column:
+    if accepted is None:
+        return F.count(F.lit(1)).alias(name)
+    return F.count(F.when(F.col(accepted), F.lit(1))).alias(name)
+
+
+def _kept(counts: DataFrame, accepted: str | None, name: str = "count") -> DataFrame:
+    return counts if accepted is None else counts.where(F.col(name) > 0)
+
+
+def _cols(key: str, accepted: str | None) -> list[str]:
+    return [key] if accepted is None else [key, accepted]
+
+
+def count_by_key(events: DataFrame, key: str = "url", accepted: str | None = None) -> DataFrame:
     """``key, count``: requests per key over the whole input."""
-    return events.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+    return _kept(events.groupBy(key).agg(_count(accepted)), accepted)
 
 
 def tumbling_counts(events: DataFrame, size: str | int = "1 hour", key: str = "url",
-                    ms_col: str = "event_ms") -> DataFrame:
+                    ms_col: str = "event_ms", accepted: str | None = None) -> DataFrame:
     """``window_end, key, count`` over windows ``[end - size, end)``."""
     size_ms = duration_ms(size)
-    return (
-        events.select(window_end_ms(F.col(ms_col), size_ms).alias("window_end"), key)
+    counts = (
+        events.select(window_end_ms(F.col(ms_col), size_ms).alias("window_end"),
+                      *_cols(key, accepted))
         .groupBy("window_end", key)
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(_count(accepted))
     )
+    return _kept(counts, accepted)
 
 
 def sliding_counts(events: DataFrame, size: str | int = "1 hour",
                    slide: str | int = "5 minutes", key: str = "url",
-                   ms_col: str = "event_ms", panes: bool | None = None) -> DataFrame:
+                   ms_col: str = "event_ms", panes: bool | None = None,
+                   accepted: str | None = None) -> DataFrame:
     """``window_end, key, count`` over windows of ``size`` ending every ``slide``.
 
     An event at ``t`` is in every window whose end ``e`` is a multiple of the
@@ -54,10 +76,11 @@ def sliding_counts(events: DataFrame, size: str | int = "1 hour",
         raise ValueError("panes need a window size that is a multiple of the slide")
     first_end = window_end_ms(F.col(ms_col), slide_ms)
     if panes:
-        per_pane = (
-            events.select(first_end.alias("pane_end"), key)
+        per_pane = _kept(
+            events.select(first_end.alias("pane_end"), *_cols(key, accepted))
             .groupBy("pane_end", key)
-            .agg(F.count(F.lit(1)).alias("n"))
+            .agg(_count(accepted, "n")),
+            accepted, "n",
         )
         last_end = F.col("pane_end") + F.lit(size_ms - slide_ms)
         ends = F.sequence(F.col("pane_end"), last_end, F.lit(slide_ms))
@@ -70,22 +93,23 @@ def sliding_counts(events: DataFrame, size: str | int = "1 hour",
     # last multiple of the slide that is <= t + size.
     reach = F.col(ms_col) + F.lit(size_ms)
     ends = F.sequence(first_end, reach - F.pmod(reach, F.lit(slide_ms)), F.lit(slide_ms))
-    return (
-        events.select(F.explode(ends).alias("window_end"), key)
+    counts = (
+        events.select(F.explode(ends).alias("window_end"), *_cols(key, accepted))
         .groupBy("window_end", key)
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(_count(accepted))
     )
+    return _kept(counts, accepted)
 
 
 def hourly_totals(events: DataFrame, size: str | int = "1 hour", key: str = "url",
-                  ms_col: str = "event_ms") -> DataFrame:
+                  ms_col: str = "event_ms", accepted: str | None = None) -> DataFrame:
     """``window_end, requests, urls``: events and distinct keys per window.
 
     Counting per (window, key) first and then per window keeps both steps
     two-phase, so neither a hot hour nor a hot URL lands on one task.
     """
     return (
-        tumbling_counts(events, size, key, ms_col)
+        tumbling_counts(events, size, key, ms_col, accepted)
         .groupBy("window_end")
         .agg(F.sum("count").alias("requests"), F.count(F.lit(1)).alias("urls"))
     )

@@ -44,6 +44,11 @@ def file_events(spark: SparkSession, folder: str) -> DataFrame:
     return parsing.accepted_events(log_lines(spark, folder))
 
 
+def file_lines_parsed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line parsed, with ``accepted`` marking the events to count."""
+    return parsing.with_acceptance(log_lines(spark, folder))
+
+
 def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
     return parsing.parse_access_log(log_lines(spark, folder))
 
@@ -71,23 +76,26 @@ def format_access_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return windows.count_by_key(file_events(spark, folder), "url")
+    return windows.count_by_key(file_lines_parsed(spark, folder), "url", parsing.ACCEPTED)
 
 
 def ip_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return windows.count_by_key(file_events(spark, folder), "ip")
+    return windows.count_by_key(file_lines_parsed(spark, folder), "ip", parsing.ACCEPTED)
 
 
 def sliding_url_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return windows.sliding_counts(file_events(spark, folder), LIVE_SIZE, LIVE_SLIDE)
+    return windows.sliding_counts(file_lines_parsed(spark, folder), LIVE_SIZE, LIVE_SLIDE,
+                                  accepted=parsing.ACCEPTED)
 
 
 def tumbling_url_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return windows.tumbling_counts(file_events(spark, folder), FILE_SIZE)
+    return windows.tumbling_counts(file_lines_parsed(spark, folder), FILE_SIZE,
+                                   accepted=parsing.ACCEPTED)
 
 
 def hourly_request_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return windows.hourly_totals(file_events(spark, folder), FILE_SIZE)
+    return windows.hourly_totals(file_lines_parsed(spark, folder), FILE_SIZE,
+                                 accepted=parsing.ACCEPTED)
 
 
 def rank_urls_per_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,9 +179,10 @@ def hourly_top_urls_by_host(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = parsing.with_source_host(log_lines(spark, folder),
                                      read_table(spark, folder, "log_files"))
-    events = parsing.accepted_events(lines)
+    events = parsing.with_acceptance(lines)
     counts = windows.tumbling_counts(events.withColumn(
-        "host_url", F.struct("source_host", "url")), FILE_SIZE, key="host_url")
+        "host_url", F.struct("source_host", "url")), FILE_SIZE, key="host_url",
+        accepted=parsing.ACCEPTED)
     flat = counts.select("window_end", F.col("host_url.source_host").alias("source_host"),
                          F.col("host_url.url").alias("url"), "count")
     return ranking.top_n_by(flat, FILE_TOP, ["source_host", "window_end"])

@@ -41,13 +41,21 @@ def topic_events(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.where(F.col("url").isNotNull() & F.col("event_ms").isNotNull())
 
 
-def trending_counts(events: DataFrame) -> DataFrame:
-    return windows.sliding_counts(events, LIVE_SIZE, LIVE_SLIDE)
+def trending_counts(events: DataFrame, accepted: str | None = None) -> DataFrame:
+    return windows.sliding_counts(events, LIVE_SIZE, LIVE_SLIDE, accepted=accepted)
+
+
+def topic_records_parsed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the log topic parsed, with ``accepted`` marking events."""
+    parsed = parsing.parse_kafka_records(records(spark, folder), LOG_TOPIC)
+    return parsed.withColumn(parsing.ACCEPTED,
+                             F.col("url").isNotNull() & F.col("event_ms").isNotNull())
 
 
 def trending_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Top 10 URLs of every sliding hour, every 5 minutes, over the topic."""
-    return ranking.top_n(trending_counts(topic_events(spark, folder)), LIVE_TOP)
+    counts = trending_counts(topic_records_parsed(spark, folder), parsing.ACCEPTED)
+    return ranking.top_n(counts, LIVE_TOP)
 
 
 def trending_report(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
