@@ -63,6 +63,15 @@ def resume_positions(records: DataFrame, group_offsets: DataFrame, group: str,
     )
 
 
+def records_at_or_after(records: DataFrame, start: DataFrame, topic: str) -> DataFrame:
+    """Records of ``topic`` at or after each partition's ``start_offset``;
+    partitions without a start row are not read. Works on a stream too (a
+    stream-static join against the broadcast start table)."""
+    recs = records.where(F.col("topic") == topic)
+    joined = recs.join(F.broadcast(start), "partition", "inner")
+    return joined.where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
+
+
 def records_from(records: DataFrame, start: DataFrame, topic: str) -> DataFrame:
     """``partition, offset, line`` of the records at or after each partition's
     start.
@@ -71,8 +80,6 @@ def records_from(records: DataFrame, start: DataFrame, topic: str) -> DataFrame:
     the topic's layout and never by its volume, so it is broadcast and the
     records are filtered where they are read, without a shuffle.
     """
-    recs = records.where(F.col("topic") == topic)
-    joined = recs.join(F.broadcast(start), "partition", "inner")
-    return joined.where(F.col("offset") >= F.col("start_offset")).select(
+    return records_at_or_after(records, start, topic).select(
         "partition", "offset", decode_utf8("value").alias("line")
     )

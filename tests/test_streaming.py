@@ -187,3 +187,27 @@ def test_chained_top_n_arrays_match_batch(spark, scratch, sf_small):
     closed = _closed(batch, m).sort_values(["window_end", "rank"])
     expected = {w: list(zip(g["count"], g.url)) for w, g in closed.groupby("window_end")}
     assert got == expected
+
+
+def test_live_job_start_positions(spark, sf_small):
+    latest = streams.live_trending_urls(spark, sf_small, console=False,
+                                        starting_offsets="latest")
+    assert latest.count() == 0
+    committed = streams.topic_stream_from(spark, sf_small, "committed")
+    assert committed.isStreaming
+    resumed = topic.resume_from_committed_offsets(spark, sf_small).count()
+    out = os.path.join(streams.new_run_folder(spark, "start-test"), "out")
+    query = (committed.writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", out + "-cp").trigger(availableNow=True).start())
+    jobs.await_done(query)
+    assert spark.read.parquet(out).count() == resumed
+
+
+def test_strict_write_leaves_nothing(spark, sf_small, scratch):
+    import pytest
+
+    target = os.path.join(scratch, "strict")
+    with pytest.raises(Exception, match="malformed log line"):
+        files.validate_log_lines_strict(spark, sf_small).write.parquet(target)
+    left = [f for f in os.listdir(target)] if os.path.exists(target) else []
+    assert not [f for f in left if f.startswith("part-") or f == "_SUCCESS"]
