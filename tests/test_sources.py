@@ -98,3 +98,35 @@ def test_text_log_folder_round_trip(spark, sf_small, scratch):
     with open(os.path.join(target, sorted(f for f in os.listdir(target)
                                           if f.startswith("part-"))[0]), "rb") as fh:
         assert fh.read().endswith(b"\n")
+
+
+def test_read_log_files_numbers_lines(spark, scratch):
+    from logrank.sources.logs import read_log_files
+
+    folder = os.path.join(scratch, "raw")
+    os.makedirs(folder)
+    # Made-up log files: a CRLF line, an empty line, no final newline, an empty file.
+    contents = {
+        "a.log": b"10.0.0.1 5 /x\r\n\n10.0.0.2 6 /y\n",
+        "b.log": b"10.0.0.3 7 /z",
+        "c.log": b"",
+    }
+    for name, data in contents.items():
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(data)
+    got = sorted((os.path.basename(r.file_name), r.line_no, r.value)
+                 for r in read_log_files(spark, folder).collect())
+    assert got == [("a.log", 1, "10.0.0.1 5 /x\r"), ("a.log", 2, ""),
+                   ("a.log", 3, "10.0.0.2 6 /y"), ("b.log", 1, "10.0.0.3 7 /z")]
+
+
+def test_written_log_folder_parses_back(spark, sf_small):
+    from logrank.operators import parsing
+    from logrank.sources.logs import read_log_files
+
+    lines = files.mock_log_file_write(spark, sf_small)
+    assert lines.count() == files.file_events(spark, sf_small).count()
+    folder = os.path.dirname(lines.inputFiles()[0])
+    back = parsing.accepted_events(read_log_files(spark, folder)).select("ip", "event_ms", "url")
+    events = files.file_events(spark, sf_small).where("url != ''").select("ip", "event_ms", "url")
+    assert back.exceptAll(events).count() == 0 and events.exceptAll(back).count() == 0

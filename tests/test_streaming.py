@@ -211,3 +211,23 @@ def test_strict_write_leaves_nothing(spark, sf_small, scratch):
         files.validate_log_lines_strict(spark, sf_small).write.parquet(target)
     left = [f for f in os.listdir(target)] if os.path.exists(target) else []
     assert not [f for f in left if f.startswith("part-") or f == "_SUCCESS"]
+
+
+def test_ingest_raw_text_folder(spark, scratch):
+    from logrank.sources.logs import read_log_files
+
+    folder = os.path.join(scratch, "raw")
+    os.makedirs(folder)
+    events_out, quarantine_out = os.path.join(scratch, "ev"), os.path.join(scratch, "q")
+    checkpoint = os.path.join(scratch, "cp")
+    # Made-up rotated log files landing one after the other.
+    for name, body in (("h-00.log", "10.0.0.1 5 /a\n10.0.0.1 x /b\n"), ("h-01.log", "10.0.0.2 6 /c\n")):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(body)
+        stream = read_log_files(spark, folder, streaming=True, glob="*.log")
+        jobs.await_done(jobs.ingest_lines(stream, events_out, quarantine_out, checkpoint))
+    events = BatchFolder(events_out).read(spark, streams.FOLDER_EVENTS_SCHEMA).collect()
+    assert sorted((os.path.basename(r.file_name), r.line_no, r.url) for r in events) == [
+        ("h-00.log", 1, "/a"), ("h-01.log", 1, "/c")]
+    bad = BatchFolder(quarantine_out).read(spark, streams.FOLDER_QUARANTINE_SCHEMA).collect()
+    assert [(r.line_no, r.error) for r in bad] == [(2, "bad_timestamp")]
