@@ -7,7 +7,7 @@ overcounts. Summaries merge by adding counters and then subtracting the
 et al., "Mergeable Summaries", PODS 2012).
 
 Each task folds its Arrow batches into one summary per window, holding at most
-``k`` counters per window plus one batch. Only the summaries are shuffled; the
+``k`` counters per window plus a bounded buffer of pre-counted batches. Only the summaries are shuffled; the
 merge keeps the top ``k + 1`` merged counters per window with a window-group
 limit, so no task ever sees more than ``k + 1`` keys of a window per input
 partition.
@@ -38,34 +38,57 @@ def counters_for(error: float) -> int:
     return math.ceil(1.0 / error)
 
 
-def _prune(summary: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Misra-Gries decrement: per window, subtract the (k+1)-th largest counter
-    and keep the positive ones (at most k)."""
-    summary = summary.sort_values(["window_end", "counter"], ascending=[True, False],
-                                  kind="stable")
-    rank = summary.groupby("window_end").cumcount()
-    kth = summary.loc[rank == k].set_index("window_end")["counter"]
-    if kth.empty:
+def _prune(summary: pd.Series, k: int) -> pd.Series:
+    """Misra-Gries decrement on the windows holding more than ``k`` counters:
+    subtract the window's (k+1)-th largest counter and keep the positive ones
+    (at most k). ``summary`` maps (window_end, key) to a counter."""
+    sizes = summary.groupby(level=0).size()
+    over = sizes.index[sizes > k]
+    if len(over) == 0:
         return summary
-    cut = summary["window_end"].map(kth).fillna(0).astype("int64")
-    summary = summary.assign(counter=summary["counter"] - cut)
-    return summary[(summary["counter"] > 0) & (rank < k)]
+    crowded = summary.index.get_level_values(0).isin(over)
+    big = summary[crowded].rename("counter").reset_index()
+    big = big.sort_values(["window_end", "counter"], ascending=[True, False], kind="stable")
+    rank = big.groupby("window_end").cumcount()
+    cut = big["window_end"].map(big.loc[rank == k].set_index("window_end")["counter"])
+    big = big.assign(counter=big["counter"] - cut)
+    kept = big[(big["counter"] > 0) & (rank < k)].set_index(["window_end", "key"])["counter"]
+    return pd.concat([summary[~crowded], kept])
+
+
+def _merge(summary: pd.Series, pending: list[pd.Series], k: int) -> pd.Series:
+    if not pending:
+        return summary
+    merged = pd.concat([summary, *pending]).groupby(level=[0, 1], sort=False).sum()
+    return _prune(merged, k)
+
 
+def _summarize(batches: Iterator[pd.DataFrame], k: int,
+               flush_rows: int = 200_000) -> Iterator[pd.DataFrame]:
+    """One task's summaries: counters per (window, key) and events per window.
 
-def _summarize(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    summary = pd.DataFrame({"window_end": pd.Series(dtype="int64"),
-                            "key": pd.Series(dtype="object"),
-                            "counter": pd.Series(dtype="int64")})
+    Batches are pre-counted and merged into the summary every ``flush_rows``
+    distinct (window, key) pairs, so memory stays within that buffer plus
+    ``k`` counters per window.
+    """
+    index = pd.MultiIndex.from_arrays([pd.Series(dtype="int64"), pd.Series(dtype="object")],
+                                      names=["window_end", "key"])
+    summary = pd.Series(dtype="int64", index=index)
+    pending: list[pd.Series] = []
+    pending_rows = 0
     totals: dict[int, int] = {}
     for pdf in batches:
         if pdf.empty:
             continue
-        for w, n in pdf.groupby("window_end").size().items():
+        for w, n in pdf["window_end"].value_counts().items():
             totals[int(w)] = totals.get(int(w), 0) + int(n)
-        batch = pdf.groupby(["window_end", "key"], sort=False).size().rename("counter")
-        merged = pd.concat([summary, batch.reset_index()], ignore_index=True)
-        merged = merged.groupby(["window_end", "key"], sort=False, as_index=False)["counter"].sum()
-        summary = _prune(merged, k)
+        grouped = pdf.groupby(["window_end", "key"], sort=False).size()
+        pending.append(grouped)
+        pending_rows += len(grouped)
+        if pending_rows >= flush_rows:
+            summary = _merge(summary, pending, k)
+            pending, pending_rows = [], 0
+    summary = _merge(summary, pending, k).rename("counter").reset_index()
     counters = summary.assign(events=pd.Series(pd.NA, index=summary.index, dtype="Int64"))
     events = pd.DataFrame({
         "window_end": list(totals.keys()),

@@ -73,16 +73,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def _stored_as_one_file(spark: SparkSession, path: str) -> bool:
+    files = spark.read.schema("_probe INT").parquet(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith("/" + os.path.basename(path))
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None,
                  glob: str | None = None) -> DataFrame:
-    """Streaming read of table ``name`` with its declared schema: every file in
-    ``folder`` matching ``glob`` (default ``<name>*.parquet``) is a new chunk,
-    taken once, oldest first."""
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", glob or f"{name}*.parquet")
-    )
+    """Streaming read of table ``name`` with its declared schema.
+
+    The table is either one file ``<folder>/<name>.parquet``, in which case
+    every file of ``folder`` matching ``glob`` (default ``<name>*.parquet``)
+    is a chunk, or a folder of that name whose files are the chunks. Each
+    chunk is taken once, oldest first.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    path = table_path(folder, name)
+    if glob is None and not _stored_as_one_file(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", glob or f"{name}*.parquet").parquet(folder)

@@ -125,3 +125,24 @@ def test_late_events_per_hour(spark, sf_small):
     got = {r.window_end: (r.late_events, r.max_late_ms)
            for r in topic.late_events_per_hour(spark, sf_small).collect()}
     assert got == {w: (int(r.n), int(r.worst)) for w, r in expected.iterrows()}
+
+
+def test_summaries_keep_the_misra_gries_bound():
+    from logrank.operators.heavy_hitters import _summarize
+
+    rng = np.random.default_rng(3)
+    keys = np.concatenate([np.repeat(["/hot"], 3000), np.repeat(["/warm"], 900),
+                           rng.integers(0, 400, 6100).astype(str)])
+    rng.shuffle(keys)
+    frame = pd.DataFrame({"window_end": np.repeat([3600000, 7200000], 5000), "key": keys})
+    batches = [frame.iloc[i:i + 700] for i in range(0, len(frame), 700)]
+    out = next(_summarize(iter(batches), k=10, flush_rows=50))
+    counters = out[out.key.notna()]
+    assert counters.groupby("window_end").size().max() <= 10
+    truth = frame.groupby(["window_end", "key"]).size()
+    n = frame.groupby("window_end").size()
+    for r in counters.itertuples():
+        c = truth[(r.window_end, r.key)]
+        assert c - n[r.window_end] / 11 <= r.counter <= c
+    events = out[out.key.isna()].set_index("window_end")["events"]
+    assert events.to_dict() == n.to_dict()
