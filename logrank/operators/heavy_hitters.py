@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from logrank.functions.timeutil import window_end_ms
+from logrank.session import state_root
 
 _SUMMARY_SCHEMA = StructType([
     StructField("window_end", LongType()),
@@ -78,6 +79,8 @@ def _summarize(batches: Iterator[pd.DataFrame], k: int,
     pending_rows = 0
     totals: dict[int, int] = {}
     for pdf in batches:
+        if "accepted" in pdf.columns:
+            pdf = pdf[pdf["accepted"].fillna(False).astype(bool)]
         if pdf.empty:
             continue
         for w, n in pdf["window_end"].value_counts().items():
@@ -101,19 +104,26 @@ def _summarize(batches: Iterator[pd.DataFrame], k: int,
 
 def heavy_hitters(events: DataFrame, window_ms: int, key: str = "url",
                   ms_col: str = "event_ms", support: float = 0.01,
-                  error: float = 0.001) -> DataFrame:
+                  error: float = 0.001, accepted: str | None = None) -> DataFrame:
     """``window_end, key, estimate`` for keys holding a large share of a window.
 
     Every key with more than ``support * n`` events is reported and no key with
     fewer than ``(support - error) * n``; ``estimate`` lies within
-    ``[count - error * n, count]``. Keys must not be null.
+    ``[count - error * n, count]``. Keys must not be null. With ``accepted``,
+    only rows whose boolean column of that name is true are counted; they are
+    picked out inside the summaries, so the input needs no row filter.
+
+    The summaries are checkpointed: they are read twice (counters and
+    totals) and are small next to the input.
     """
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
     k = counters_for(error)
+    flag = [F.col(accepted).alias("accepted")] if accepted else []
     rows = events.select(window_end_ms(F.col(ms_col), window_ms).alias("window_end"),
-                         F.col(key).alias("key"))
-    summaries = rows.mapInPandas(lambda it: _summarize(it, k), _SUMMARY_SCHEMA)
+                         F.col(key).alias("key"), *flag)
+    state_root(events.sparkSession)
+    summaries = rows.mapInPandas(lambda it: _summarize(it, k), _SUMMARY_SCHEMA).checkpoint()
 
     # One aggregation merges the counters and, under a null key, the event
     # totals, so the summaries are computed once.

@@ -167,8 +167,8 @@ def mock_log_file_write(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_hourly_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     """URLs above 1% of an hour's requests, counted within 0.1% of the hour."""
-    return heavy_hitters.heavy_hitters(file_events(spark, folder), HOUR_MS, "url",
-                                       support=0.01, error=0.001)
+    return heavy_hitters.heavy_hitters(file_lines_parsed(spark, folder), HOUR_MS, "url",
+                                       support=0.01, error=0.001, accepted=parsing.ACCEPTED)
 
 
 def hourly_top_urls_by_host(spark: SparkSession, folder: str) -> DataFrame:
