@@ -231,3 +231,19 @@ def test_ingest_raw_text_folder(spark, scratch):
         ("h-00.log", 1, "/a"), ("h-01.log", 1, "/c")]
     bad = BatchFolder(quarantine_out).read(spark, streams.FOLDER_QUARANTINE_SCHEMA).collect()
     assert [(r.line_no, r.error) for r in bad] == [(2, "bad_timestamp")]
+
+
+def test_live_job_reports_equal_batch_reports(spark, sf_small):
+    m = topic.topic_events(spark, sf_small).agg(F.max("event_ms")).first()[0]
+    batch = {r.window_end: r.report for r in topic.trending_report(spark, sf_small).collect()
+             if r.window_end <= m - 5000}
+    live = {r.window_end: r.report
+            for r in streams.live_trending_urls(spark, sf_small, console=False).collect()}
+    assert live == batch
+
+
+def test_folder_stream_top5_equals_batch(spark, sf_small):
+    m = files.file_events(spark, sf_small).agg(F.max("event_ms")).first()[0]
+    batch = files.hourly_top_urls(spark, sf_small).where(F.col("window_end") <= m - 5000)
+    got = streams.log_folder_hourly_top_urls_stream(spark, sf_small)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in batch.collect())

@@ -146,3 +146,65 @@ def test_summaries_keep_the_misra_gries_bound():
         assert c - n[r.window_end] / 11 <= r.counter <= c
     events = out[out.key.isna()].set_index("window_end")["events"]
     assert events.to_dict() == n.to_dict()
+
+
+def _position(row: tuple) -> tuple:
+    return row[0], row[1]
+
+
+def test_parse_kafka_records_fields(spark, sf_small, records):
+    recs = records[records.topic == "test-top10"]
+    expected = []
+    for r in recs.itertuples():
+        line = None if r.value is None else bytes(r.value).decode("utf-8", "replace")
+        ip, ms, url, error = brute.parse(line)
+        expected.append((r.partition, r.offset, ip, ms, url, error))
+    parsed = topic.parse_kafka_records(spark, sf_small).selectExpr(
+        "partition", "offset", "ip", "unix_millis(event_time)", "url", "error")
+    assert sorted((tuple(r) for r in parsed.collect()), key=_position) == sorted(expected, key=_position)
+
+
+def test_trending_report_and_documents(spark, sf_small, records):
+    import json
+
+    ranked = brute.sliding_top(brute.topic_events(records), 10)
+    by_window: dict[int, list] = {}
+    for end, rank, url, count in ranked:
+        by_window.setdefault(end, []).append((rank, url, count))
+    expected = {}
+    for end, rows in by_window.items():
+        stamp = pd.Timestamp(end, unit="ms", tz="UTC").strftime("%Y-%m-%d %H:%M:%S")
+        lines = "".join(f"NO{r}: URL={u} 访问量={c}\n" for r, u, c in sorted(rows))
+        expected[end] = f"时间：{stamp}.0\n" + lines
+    got = {r.window_end: r.report for r in topic.trending_report(spark, sf_small).collect()}
+    assert got == expected
+    for doc in topic.search_documents(spark, sf_small).collect():
+        body = json.loads(doc.doc)
+        assert list(body) == ["data", "create_time"]
+        assert body["data"] == expected[doc.window_end] == doc.data
+        iso = pd.Timestamp(doc.window_end, unit="ms", tz="UTC").strftime("%Y-%m-%dT%H:%M:%S.000Z")
+        assert body["create_time"] == iso
+
+
+def test_published_lines_parse_back(spark, sf_small):
+    from logrank.operators import parsing
+
+    published = files.mock_log_publish(spark, sf_small)
+    back = parsing.accepted_events(published.select("value"))
+    events = files.file_events(spark, sf_small)
+    assert published.count() == events.count()
+    a = back.where("url != ''").select("ip", "event_ms", "url")
+    b = events.where("url != ''").select("ip", "event_ms", "url")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_replay_keys_by_host(spark, sf_small):
+    lines = pd.read_parquet(f"{sf_small}/log_lines.parquet")
+    manifest = pd.read_parquet(f"{sf_small}/log_files.parquet")
+    merged = lines[lines.value.notna()].merge(manifest[["file_name", "source_host"]],
+                                              on="file_name", how="left")
+    expected = sorted(zip(merged.source_host.where(merged.source_host.notna(), None),
+                          merged.value), key=repr)
+    got = sorted(((r.key, r.value) for r in files.replay_log_files_to_topic(spark, sf_small)
+                  .collect()), key=repr)
+    assert got == expected
