@@ -247,3 +247,22 @@ def test_folder_stream_top5_equals_batch(spark, sf_small):
     batch = files.hourly_top_urls(spark, sf_small).where(F.col("window_end") <= m - 5000)
     got = streams.log_folder_hourly_top_urls_stream(spark, sf_small)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in batch.collect())
+
+
+def test_upsert_folder_snapshots(spark, scratch):
+    schema = streams.TOTALS_SCHEMA
+    table = UpsertFolder(os.path.join(scratch, "t"), ["url"], schema=schema, compact_every=2)
+    table.write(spark.createDataFrame([("/a", 1), ("/b", 1)], schema), 0)
+    table.write(spark.createDataFrame([("/a", 2)], schema), 1)
+    table.write(spark.createDataFrame([("/c", 1)], schema), 2)  # snapshot up to batch 2
+    table.write(spark.createDataFrame([("/a", 5)], schema), 3)
+    assert os.path.isdir(os.path.join(scratch, "t", "_snapshots", "upto=2"))
+    got = sorted(tuple(r) for r in table.read(spark).collect())
+    assert got == [("/a", 5), ("/b", 1), ("/c", 1)]
+    table.write(spark.createDataFrame([("/b", 7)], schema), 4)  # snapshot up to batch 4
+    table.write(spark.createDataFrame([("/b", 7)], schema), 4)  # replay of batch 4
+    table.write(spark.createDataFrame([("/d", 1)], schema), 5)
+    markers = spark.read.parquet(os.path.join(scratch, "t", "_snapshot_markers"))
+    assert sorted(r.upto for r in markers.collect()) == [2, 4]
+    got = sorted(tuple(r) for r in table.read(spark).collect())
+    assert got == [("/a", 5), ("/b", 7), ("/c", 1), ("/d", 1)]
