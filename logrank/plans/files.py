@@ -56,9 +56,10 @@ def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the lines that do not parse, with their error, to their own
     Parquet folder (a new one under the state folder unless ``target`` is
-    given) and return that folder's content."""
+    given; an existing ``target`` is an error) and return that folder's
+    content."""
     target = target or os.path.join(new_run_folder(spark, "quarantine_bad_lines"), "quarantine")
-    parsing.quarantine_bad_lines(log_lines(spark, folder)).write.mode("overwrite").parquet(target)
+    parsing.quarantine_bad_lines(log_lines(spark, folder)).write.parquet(target)
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(target)
 
 
