@@ -130,3 +130,19 @@ def test_written_log_folder_parses_back(spark, sf_small):
     back = parsing.accepted_events(read_log_files(spark, folder)).select("ip", "event_ms", "url")
     events = files.file_events(spark, sf_small).where("url != ''").select("ip", "event_ms", "url")
     assert back.exceptAll(events).count() == 0 and events.exceptAll(back).count() == 0
+
+
+def test_command_line_file_job_on_text_logs(spark, scratch, capsys):
+    from logrank.__main__ import job_named, main, parse_args
+
+    folder = os.path.join(scratch, "raw")
+    os.makedirs(folder)
+    # Made-up log file: two requests in the hour ending 2020-07-23 09:00 UTC.
+    with open(os.path.join(folder, "access.log"), "w") as fh:
+        fh.write("10.0.0.1 1595491200000 /a\n10.0.0.1 1595491200001 /a\nbad line\n")
+    main(["file-job", folder, "--text"])
+    out = capsys.readouterr().out
+    assert out == "时间：2020-07-23 09:00:00.0\nNO1: URL=/a 访问量=2\n" + "=" * 29 + "\n"
+    assert job_named("trending_urls") is not None
+    args = parse_args(["live", "--servers", "b:9092", "--out", "o", "--checkpoint", "c"])
+    assert args.topic == "test-top10" and args.starting_offsets == "latest"
