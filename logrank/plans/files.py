@@ -36,6 +36,7 @@ QUARANTINE_SCHEMA = StructType([
 
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The shipped log lines: ``file_name, line_no, value``."""
     return read_table(spark, folder, "log_lines")
 
 
@@ -50,6 +51,8 @@ def file_lines_parsed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line parsed into ``ip, event_time, url`` with an ``error`` label
+    for lines that cannot be parsed; no line is dropped."""
     return parsing.parse_access_log(log_lines(spark, folder))
 
 
@@ -64,37 +67,45 @@ def quarantine_bad_lines(spark: SparkSession, folder: str, target: str | None =
 
 
 def validate_log_lines_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines parsed, or a failed job naming the first malformed line found."""
     return parsing.validate_strict(log_lines(spark, folder))
 
 
 def parse_error_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log file: its host, its lines, and its lines per parse error."""
     return parsing.parse_error_summary(log_lines(spark, folder),
                                        read_table(spark, folder, "log_files"))
 
 
 def format_access_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event's canonical line ``ip epoch-ms url``, by file and line."""
     return parsing.format_access_log(file_events(spark, folder))
 
 
 def url_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per URL over the whole log."""
     return windows.count_by_key(file_lines_parsed(spark, folder), "url", parsing.ACCEPTED)
 
 
 def ip_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per client address over the whole log."""
     return windows.count_by_key(file_lines_parsed(spark, folder), "ip", parsing.ACCEPTED)
 
 
 def sliding_url_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per URL in 1-hour windows ending every 5 minutes."""
     return windows.sliding_counts(file_lines_parsed(spark, folder), LIVE_SIZE, LIVE_SLIDE,
                                   accepted=parsing.ACCEPTED)
 
 
 def tumbling_url_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per URL in each clock hour."""
     return windows.tumbling_counts(file_lines_parsed(spark, folder), FILE_SIZE,
                                    accepted=parsing.ACCEPTED)
 
 
 def hourly_request_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and distinct URLs per clock hour."""
     return windows.hourly_totals(file_lines_parsed(spark, folder), FILE_SIZE,
                                  accepted=parsing.ACCEPTED)
 
@@ -111,10 +122,12 @@ def file_trending_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_urls_per_window_array(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sliding hour's top 10 as one ordered ``array<struct<count, url>>``."""
     return ranking.top_n_array(file_trending_urls(spark, folder))
 
 
 def top_urls_overall(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most requested URLs of the whole log."""
     return ranking.top_overall(url_counts(spark, folder), LIVE_TOP)
 
 

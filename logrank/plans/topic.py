@@ -26,10 +26,13 @@ LIVE_SIZE, LIVE_SLIDE, LIVE_TOP = "1 hour", "5 minutes", 10
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
+    """The recorded broker records of every topic."""
     return read_table(spark, folder, "log_messages")
 
 
 def parse_kafka_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the log topic parsed, with its partition, offset and
+    broker time; unparsable lines are labelled, not dropped."""
     return parsing.parse_kafka_records(records(spark, folder), LOG_TOPIC).select(
         "partition", "offset", "broker_time", "ip", "event_time", "url", "error"
     )
@@ -42,6 +45,7 @@ def topic_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trending_counts(events: DataFrame, accepted: str | None = None) -> DataFrame:
+    """Per-URL counts of the live job's windows (1 hour, every 5 minutes)."""
     return windows.sliding_counts(events, LIVE_SIZE, LIVE_SLIDE, accepted=accepted)
 
 
@@ -59,14 +63,18 @@ def trending_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trending_report(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """The live job's printed report for every sliding hour."""
     return reports_from_ranked(trending_urls(spark, folder), tz)
 
 
 def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One search document (report text and window end) per sliding hour."""
     return documents_from_reports(trending_report(spark, folder))
 
 
 def consumer_group_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored consumer position: partition bounds, lag, and whether the
+    position is out of range."""
     return offsets.consumer_group_lag(read_table(spark, folder, "group_offsets"),
                                       records(spark, folder))
 
@@ -74,6 +82,8 @@ def consumer_group_lag(spark: SparkSession, folder: str) -> DataFrame:
 def resume_from_committed_offsets(spark: SparkSession, folder: str,
                                   group: str = CONSUMER_GROUP,
                                   topic: str = LOG_TOPIC) -> DataFrame:
+    """The records ``group`` reads when it restarts on ``topic``: from its
+    stored position where usable, else from the latest one."""
     recs = records(spark, folder)
     start = offsets.resume_positions(recs, read_table(spark, folder, "group_offsets"),
                                      group, topic)
