@@ -1,17 +1,14 @@
-"""Shared fixtures: one local Spark session, the test data folders, DuckDB."""
+"""Shared fixtures: one local Spark session and the test data folders."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from logrank.session import build_session
 
-TABLES = ("log_lines", "log_files", "log_messages", "group_offsets")
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -42,11 +39,3 @@ def spark():
 @pytest.fixture
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="logrank-test-")
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for table in TABLES:
-        path = os.path.join(folder, f"{table}.parquet")
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
-    return con

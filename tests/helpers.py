@@ -4,6 +4,20 @@ from __future__ import annotations
 
 import datetime
 import math
+import os
+
+import duckdb
+
+TABLES = ("log_lines", "log_files", "log_messages", "group_offsets")
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with a view per table of the data set folder."""
+    con = duckdb.connect()
+    for table in TABLES:
+        path = os.path.join(folder, f"{table}.parquet")
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
+    return con
 
 
 def _norm(value):

@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 
 from logrank.plans import files, files_sql
-from tests.conftest import duck_for
-from tests.helpers import duck_rows, rows_of
+from tests.helpers import duck_for, duck_rows, rows_of
 
 CHECKED = [
     "parse_access_log", "quarantine_bad_lines", "format_access_log", "parse_error_summary",

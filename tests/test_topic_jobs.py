@@ -20,9 +20,12 @@ def offsets_table(sf_small) -> pd.DataFrame:
     return pd.read_parquet(f"{sf_small}/group_offsets.parquet")
 
 
-def test_trending_urls_matches_brute_force(spark, sf_small, records):
-    expected = brute.sliding_top(brute.topic_events(records), 10)
-    got = sorted(tuple(r) for r in topic.trending_urls(spark, sf_small).collect())
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_trending_urls_matches_brute_force(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    recs = pd.read_parquet(f"{folder}/log_messages.parquet")
+    expected = brute.sliding_top(brute.topic_events(recs), 10)
+    got = sorted(tuple(r) for r in topic.trending_urls(spark, folder).collect())
     assert got == expected
 
 
