@@ -37,20 +37,21 @@ class LineFeed:
 def _run_steps(spark, scratch, steps, n, size, slide):
     feed = LineFeed(spark, scratch)
     out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint")
-    seen, emitted = set(), []
+    seen, emitted, dropped = set(), [], []
     for events in steps:
         feed.add(events)
         sinks = jobs.RankedWindowSinks(out, n)
         query = jobs.rank_closed_windows(jobs.folder_events(feed.stream()), sinks, checkpoint,
                                          size, slide)
         jobs.await_done(query)
+        dropped.append(jobs.dropped_by_watermark(query))
         rows = sinks.ranked.read(spark, streams.RANKED_SCHEMA).collect()
         new = sorted((r.window_end - T, r.url, r["count"]) for r in rows
                      if (r.window_end, r.rank) not in seen)
         seen |= {(r.window_end, r.rank) for r in rows}
         assert len(rows) == len(seen), "a window rank was emitted twice"
         emitted.append(new)
-    return emitted
+    return emitted, dropped
 
 
 def test_tumbling_watermark_late_data_and_restart(spark, scratch):
@@ -60,13 +61,15 @@ def test_tumbling_watermark_late_data_and_restart(spark, scratch):
         [("/b", 4000)],
         [("/z", 3 * H)],
     ]
-    emitted = _run_steps(spark, scratch, steps, 5, "1 hour", None)
+    emitted, dropped = _run_steps(spark, scratch, steps, 5, "1 hour", None)
     assert emitted == [[], [(H, "/a", 2), (H, "/b", 1)], [], [(2 * H, "/c", 2)]]
+    assert dropped == [0, 0, 1, 0]
 
 
 def test_sliding_partly_late_event(spark, scratch):
     steps = [[("/a", 60000), ("/b", 605001)], [("/a", 120000)], [("/z", 3 * H)]]
-    emitted = _run_steps(spark, scratch, steps, 10, "1 hour", "5 minutes")
+    emitted, dropped = _run_steps(spark, scratch, steps, 10, "1 hour", "5 minutes")
+    assert dropped[1] > 0
     assert emitted[0] == [(300000, "/a", 1), (600000, "/a", 1)]
     assert emitted[1] == []
     step3 = emitted[2]
