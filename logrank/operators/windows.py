@@ -29,23 +29,30 @@ def _kept(counts: DataFrame, accepted: str | None, name: str = "count") -> DataF
     return counts if accepted is None else counts.where(F.col(name) > 0)
 
 
-def _cols(key: str, accepted: str | None) -> list[str]:
-    return [key] if accepted is None else [key, accepted]
+def _keys(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
 
 
-def count_by_key(events: DataFrame, key: str = "url", accepted: str | None = None) -> DataFrame:
-    """``key, count``: requests per key over the whole input."""
-    return _kept(events.groupBy(key).agg(_count(accepted)), accepted)
+def _cols(key: str | list[str], accepted: str | None) -> list[str]:
+    return _keys(key) if accepted is None else [*_keys(key), accepted]
 
 
-def tumbling_counts(events: DataFrame, size: str | int = "1 hour", key: str = "url",
-                    ms_col: str = "event_ms", accepted: str | None = None) -> DataFrame:
-    """``window_end, key, count`` over windows ``[end - size, end)``."""
+def count_by_key(events: DataFrame, key: str | list[str] = "url",
+                 accepted: str | None = None) -> DataFrame:
+    """``key, count``: requests per key (one column or several) over the input."""
+    return _kept(events.groupBy(*_keys(key)).agg(_count(accepted)), accepted)
+
+
+def tumbling_counts(events: DataFrame, size: str | int = "1 hour",
+                    key: str | list[str] = "url", ms_col: str = "event_ms",
+                    accepted: str | None = None) -> DataFrame:
+    """``window_end, key, count`` over windows ``[end - size, end)``; ``key``
+    is one column or several."""
     size_ms = duration_ms(size)
     counts = (
         events.select(window_end_ms(F.col(ms_col), size_ms).alias("window_end"),
                       *_cols(key, accepted))
-        .groupBy("window_end", key)
+        .groupBy("window_end", *_keys(key))
         .agg(_count(accepted))
     )
     return _kept(counts, accepted)

@@ -194,9 +194,6 @@ def hourly_top_urls_by_host(spark: SparkSession, folder: str) -> DataFrame:
     lines = parsing.with_source_host(log_lines(spark, folder),
                                      read_table(spark, folder, "log_files"))
     events = parsing.with_acceptance(lines)
-    counts = windows.tumbling_counts(events.withColumn(
-        "host_url", F.struct("source_host", "url")), FILE_SIZE, key="host_url",
-        accepted=parsing.ACCEPTED)
-    flat = counts.select("window_end", F.col("host_url.source_host").alias("source_host"),
-                         F.col("host_url.url").alias("url"), "count")
-    return ranking.top_n_by(flat, FILE_TOP, ["source_host", "window_end"])
+    counts = windows.tumbling_counts(events, FILE_SIZE, key=["source_host", "url"],
+                                     accepted=parsing.ACCEPTED)
+    return ranking.top_n_by(counts, FILE_TOP, ["source_host", "window_end"])
