@@ -31,14 +31,17 @@ _CARRY = "_carry"
 
 
 def _running_max_before(batches: Iterator[pd.DataFrame], ms: str, out: str,
-                        carry: dict[int, int]) -> Iterator[pd.DataFrame]:
+                        carry: dict[int, int], accepted: str | None) -> Iterator[pd.DataFrame]:
     """In row order: max of ``ms`` over earlier rows of this partition, seeded
-    with the max over all earlier partitions; null when there is none."""
+    with the max over all earlier partitions; null when there is none. Rows
+    not ``accepted`` take no part and are not returned."""
     from pyspark import TaskContext
 
     lowest = np.iinfo(np.int64).min
     best = carry.get(TaskContext.get().partitionId(), lowest)
     for pdf in batches:
+        if accepted is not None:
+            pdf = pdf[pdf[accepted].fillna(False).astype(bool)]
         values = pdf[ms].to_numpy(dtype=np.int64)
         before = np.empty(len(values), dtype=np.int64)
         if len(values):
@@ -52,12 +55,16 @@ def _running_max_before(batches: Iterator[pd.DataFrame], ms: str, out: str,
 
 
 def watermark_before(events: DataFrame, order: list[str], ms: str = "event_ms",
-                     delay_ms: int = 5000, partitions: int | None = None) -> DataFrame:
+                     delay_ms: int = 5000, partitions: int | None = None,
+                     accepted: str | None = None) -> DataFrame:
     """Add ``watermark_ms``: max ``ms`` over events strictly earlier in
     ``order``, minus ``delay_ms``; null for the first event.
 
     ``order`` must be a total order (for records: arrival time, partition,
-    offset). ``ms`` must not be null.
+    offset). ``ms`` must not be null on rows that count. With ``accepted``,
+    only rows whose boolean column of that name is true count and are
+    returned; the others are set aside inside the scan, so the parse that
+    computes the flag is not repeated by a pushed-down filter.
     """
     spark = events.sparkSession
     state_root(spark)
@@ -66,8 +73,9 @@ def watermark_before(events: DataFrame, order: list[str], ms: str = "event_ms",
     # One number per partition: the largest event time of all earlier
     # partitions. Bounded by the partition count, so it travels in the task
     # closure.
+    counted = F.col(ms) if accepted is None else F.when(F.col(accepted), F.col(ms))
     per_part = ranged.groupBy(F.spark_partition_id().alias(_PID)).agg(
-        F.max(ms).alias("_part_max")
+        F.max(counted).alias("_part_max")
     )
     earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     carry = {
@@ -78,7 +86,7 @@ def watermark_before(events: DataFrame, order: list[str], ms: str = "event_ms",
     schema = StructType(ranged.schema.fields + [StructField("_prior_max", LongType())])
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _running_max_before(batches, ms, "_prior_max", carry)
+        return _running_max_before(batches, ms, "_prior_max", carry, accepted)
 
     scanned = ranged.mapInPandas(scan, schema)
     return scanned.withColumn(
@@ -88,10 +96,10 @@ def watermark_before(events: DataFrame, order: list[str], ms: str = "event_ms",
 
 def late_events(events: DataFrame, order: list[str], window_ms: int,
                 delay_ms: int = 5000, ms: str = "event_ms",
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, accepted: str | None = None) -> DataFrame:
     """Events whose window had closed when they arrived, with the watermark
     they met and their window's end."""
-    marked = watermark_before(events, order, ms, delay_ms, partitions)
+    marked = watermark_before(events, order, ms, delay_ms, partitions, accepted)
     return marked.withColumn("window_end", window_end_ms(F.col(ms), window_ms)).where(
         F.col("window_end") <= F.col("watermark_ms")
     )

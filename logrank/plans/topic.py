@@ -92,11 +92,11 @@ def resume_from_committed_offsets(spark: SparkSession, folder: str,
 
 def late_events_hourly(spark: SparkSession, folder: str, delay_ms: int = 5000) -> DataFrame:
     """Topic events that arrived after the watermark had closed their hour."""
-    events = topic_events(spark, folder).select(
-        "partition", "offset", "broker_time", "event_ms", "event_time"
+    events = topic_records_parsed(spark, folder).select(
+        "partition", "offset", "broker_time", "event_ms", "event_time", parsing.ACCEPTED
     )
     late = lateness.late_events(events, ["broker_time", "partition", "offset"], HOUR_MS,
-                                delay_ms)
+                                delay_ms, accepted=parsing.ACCEPTED)
     return late.select("partition", "offset", "event_time", "window_end", "watermark_ms")
 
 
