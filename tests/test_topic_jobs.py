@@ -211,3 +211,12 @@ def test_replay_keys_by_host(spark, sf_small):
     got = sorted(((r.key, r.value) for r in files.replay_log_files_to_topic(spark, sf_small)
                   .collect()), key=repr)
     assert got == expected
+
+
+def test_heavy_hitters_with_empty_partitions(spark):
+    from logrank.operators.heavy_hitters import heavy_hitters
+
+    rows = [("/a", 1), ("/a", 2), ("/b", 3600001)]
+    events = spark.createDataFrame(rows, "url STRING, event_ms BIGINT").repartition(16)
+    got = sorted((r.window_end, r.url, r.estimate) for r in heavy_hitters(events, 3600000).collect())
+    assert got == [(3600000, "/a", 2), (7200000, "/b", 1)]
