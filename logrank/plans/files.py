@@ -197,3 +197,25 @@ def hourly_top_urls_by_host(spark: SparkSession, folder: str) -> DataFrame:
     counts = windows.tumbling_counts(events, FILE_SIZE, key=["source_host", "url"],
                                      accepted=parsing.ACCEPTED)
     return ranking.top_n_by(counts, FILE_TOP, ["source_host", "window_end"])
+
+
+def file_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listed log file: when its hour ended, how long after that it landed
+    (``delay_ms``), and how many lines it holds. Files that land late make the
+    file job's counts for their hour incomplete until they arrive.
+
+    Lines are counted per file on the map side first, so the join is between
+    two tables of one row per file.
+    """
+    manifest = read_table(spark, folder, "log_files")
+    per_file = log_lines(spark, folder).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    hour_end = F.unix_millis("hour_start") + F.lit(HOUR_MS)
+    return manifest.join(per_file, "file_name", "left").select(
+        "file_name", "source_host",
+        hour_end.alias("hour_end"),
+        "arrived_at",
+        (F.unix_millis("arrived_at") - hour_end).alias("delay_ms"),
+        F.coalesce(F.col("lines"), F.lit(0)).alias("lines"),
+    )

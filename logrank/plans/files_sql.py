@@ -139,3 +139,15 @@ SELECT * FROM (
   FROM counts) WHERE rank <= 5
 """
 )
+
+# Per listed file: hour end, arrival delay after it, and its number of lines.
+FILE_ARRIVAL_DELAY = """
+SELECT f.file_name, f.source_host,
+       epoch_ms(f.hour_start) + 3600000 AS hour_end,
+       f.arrived_at,
+       epoch_ms(f.arrived_at) - (epoch_ms(f.hour_start) + 3600000) AS delay_ms,
+       coalesce(l.lines, 0) AS lines
+FROM log_files f
+LEFT JOIN (SELECT file_name, count(*) AS lines FROM log_lines GROUP BY file_name) l
+  ON f.file_name = l.file_name
+"""

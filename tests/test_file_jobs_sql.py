@@ -12,7 +12,7 @@ CHECKED = [
     "url_counts", "ip_counts", "sliding_url_counts", "tumbling_url_counts",
     "hourly_request_totals", "rank_urls_per_window", "file_trending_urls",
     "top_urls_per_window_array", "top_urls_overall", "file_hourly_top_urls", "hourly_report",
-    "hourly_top_urls_by_host",
+    "hourly_top_urls_by_host", "file_arrival_delay",
 ]
 
 
