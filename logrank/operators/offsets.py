@@ -2,9 +2,11 @@
 
 Per-partition bounds come from a two-phase aggregation of the records, so the
 records are scanned once and only one row per partition is shuffled. The
-results have one row per topic partition, a count fixed by the topic's layout
-rather than its volume, so they are broadcast: a bound known from the topic's
-metadata, where counting rows first would scan the records twice.
+results have one row per topic partition, a count set by the topic's layout
+rather than its volume. They are checkpointed once computed, so their size
+can be checked without scanning the records again, and broadcast when the
+check passes; a topic with more partitions than the bound is joined by
+shuffle instead.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from logrank.functions.parsing import decode_utf8
 from logrank.operators.joins import join_small
+from logrank.session import state_root
 
 # Topic partitions are counted in thousands at most; beyond this bound the
 # per-partition tables are joined by shuffle instead of broadcast.
@@ -28,11 +31,19 @@ def partition_bounds(records: DataFrame) -> DataFrame:
     )
 
 
+def fixed(per_partition: DataFrame) -> DataFrame:
+    """Checkpoint a per-partition table, so later size checks and joins read
+    its few rows instead of recomputing it from the records."""
+    state_root(per_partition.sparkSession)
+    return per_partition.checkpoint()
+
+
 def consumer_group_lag(group_offsets: DataFrame, records: DataFrame) -> DataFrame:
     """Per stored position: partition bounds, lag to the end, and whether the
     position lies outside the records that still exist."""
-    bounds = partition_bounds(records)
-    joined = group_offsets.join(F.broadcast(bounds), ["topic", "partition"], "left")
+    bounds = fixed(partition_bounds(records))
+    joined = join_small(group_offsets, bounds, ["topic", "partition"], "left",
+                        MAX_PARTITIONS_TO_BROADCAST)
     c = F.col("committed_offset")
     return joined.select(
         "group_id", "topic", "partition", "committed_offset", "first_offset", "end_offset",
@@ -65,10 +76,11 @@ def resume_positions(records: DataFrame, group_offsets: DataFrame, group: str,
 
 def records_at_or_after(records: DataFrame, start: DataFrame, topic: str) -> DataFrame:
     """Records of ``topic`` at or after each partition's ``start_offset``;
-    partitions without a start row are not read. Works on a stream too (a
-    stream-static join against the broadcast start table)."""
+    partitions without a start row are not read. ``start`` should be fixed
+    (see :func:`fixed`): its size is checked before it is broadcast. Works on
+    a stream too, as a stream-static join."""
     recs = records.where(F.col("topic") == topic)
-    joined = recs.join(F.broadcast(start), "partition", "inner")
+    joined = join_small(recs, start, "partition", "inner", MAX_PARTITIONS_TO_BROADCAST)
     return joined.where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
 
 
@@ -76,10 +88,10 @@ def records_from(records: DataFrame, start: DataFrame, topic: str) -> DataFrame:
     """``partition, offset, line`` of the records at or after each partition's
     start.
 
-    The start table has one row per partition of one topic, a count set by
-    the topic's layout and never by its volume, so it is broadcast and the
-    records are filtered where they are read, without a shuffle.
+    The start table has one row per partition of one topic, so it is
+    checkpointed, checked and broadcast, and the records are filtered where
+    they are read, without a shuffle.
     """
-    return records_at_or_after(records, start, topic).select(
+    return records_at_or_after(records, fixed(start), topic).select(
         "partition", "offset", decode_utf8("value").alias("line")
     )
