@@ -9,8 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logrank.operators.joins import join_small
 from logrank.session import state_root
 
+# Rows of the (partition, window) offset table that are broadcast; beyond
+# this the balanced ranking joins the offsets by shuffle.
+MAX_OFFSETS_TO_BROADCAST = 500_000
+
 
 def _order(count: str, key: str) -> list[Column]:
     return [F.col(count).desc(), F.col(key).desc()]
@@ -40,7 +45,8 @@ def rank_per_window_balanced(counts: DataFrame, window: str = "window_end", key:
     position. A row's rank is its position in its partition plus the number
     of rows of the same window in earlier partitions. That offset comes from a
     table with one row per (partition, window) pair, at most ``partitions +
-    windows`` rows, which is joined back. Everything stays in the JVM.
+    windows`` rows, which is checkpointed and joined back (broadcast when
+    within :data:`MAX_OFFSETS_TO_BROADCAST`). Everything stays in the JVM.
     """
     spark = counts.sparkSession
     state_root(spark)
@@ -65,8 +71,10 @@ def rank_per_window_balanced(counts: DataFrame, window: str = "window_end", key:
     offsets = per_part.select(
         "_part", window, "_first",
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
-    )
-    joined = placed.join(offsets, ["_part", window])
+    ).checkpoint()
+    # The offsets are checkpointed, so checking their size reads only them;
+    # they are broadcast unless there are too many windows to hold.
+    joined = join_small(placed, offsets, ["_part", window], "inner", MAX_OFFSETS_TO_BROADCAST)
     rank = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
     return joined.select(window, rank.alias("rank"), key, count)
 
