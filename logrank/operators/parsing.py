@@ -6,6 +6,8 @@ summary, which pre-aggregates on the map side before it shuffles by file.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,21 +63,37 @@ def with_acceptance(df: DataFrame, value: str = "value") -> DataFrame:
     return parsed.withColumn(ACCEPTED, F.col("url").isNotNull() & F.col("event_ms").isNotNull())
 
 
-def accepted_events(df: DataFrame, value: str = "value") -> DataFrame:
-    """Parsed rows without an error: the events every counting job uses.
+def observed(parsed: DataFrame, label: str = "parsed_lines") -> DataFrame:
+    """Count the parsed rows and the rejected ones as the data flows past.
 
-    A line has no error exactly when it has a URL token and a usable time, and
-    testing those two fields is cheaper than evaluating the error label.
+    The counts are observed metrics named ``<label>_<id>`` (``lines`` and
+    ``rejected``); a streaming query reports them per micro-batch under
+    ``observedMetrics``. The observation also marks the parsed rows as
+    computed: Catalyst does not push a later row filter below it, so the
+    filter tests the parsed columns instead of parsing every line again.
     """
-    return with_parsed_fields(df, value).where(
-        F.col("url").isNotNull() & F.col("event_ms").isNotNull()
+    return parsed.observe(
+        f"{label}_{uuid.uuid4().hex[:12]}",
+        F.count(F.lit(1)).alias("lines"),
+        F.count("error").alias("rejected"),
     )
 
 
+def keep_accepted(parsed: DataFrame) -> DataFrame:
+    """Rows of a parsed frame without an error. A line has no error exactly
+    when it has a URL token and a usable time."""
+    return observed(parsed).where(F.col("url").isNotNull() & F.col("event_ms").isNotNull())
+
+
+def accepted_events(df: DataFrame, value: str = "value") -> DataFrame:
+    """Parsed rows without an error: the events the row-level jobs use."""
+    return keep_accepted(with_parsed_fields(df, value))
+
+
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """Lines that do not parse, with ``value`` verbatim and the reason."""
     return (
-        with_parsed_fields(lines)
+        observed(with_parsed_fields(lines))
         .where(F.col("error").isNotNull())
         .select("file_name", "line_no", "value", "error")
     )

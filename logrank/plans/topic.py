@@ -40,8 +40,7 @@ def parse_kafka_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_events(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted events of the log topic; producer retries count each time."""
-    parsed = parsing.parse_kafka_records(records(spark, folder), LOG_TOPIC)
-    return parsed.where(F.col("url").isNotNull() & F.col("event_ms").isNotNull())
+    return parsing.keep_accepted(parsing.parse_kafka_records(records(spark, folder), LOG_TOPIC))
 
 
 def trending_counts(events: DataFrame, accepted: str | None = None) -> DataFrame:

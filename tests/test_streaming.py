@@ -269,3 +269,17 @@ def test_upsert_folder_snapshots(spark, scratch):
     assert sorted(r.upto for r in markers.collect()) == [2, 4]
     got = sorted(tuple(r) for r in table.read(spark).collect())
     assert got == [("/a", 5), ("/b", 7), ("/c", 1), ("/d", 1)]
+
+
+def test_stream_reports_parsed_and_rejected_lines(spark, scratch):
+    feed = LineFeed(spark, scratch)
+    feed.add([("/a", 1000), ("/b", 2000)])
+    rows = [("logs/h/bad.log", 1, "10.0.0.1 nope /x")]
+    spark.createDataFrame(rows, LOG_LINES_SCHEMA).write.mode("append").parquet(feed.folder)
+    sinks = jobs.RankedWindowSinks(os.path.join(scratch, "out"), 5)
+    query = jobs.rank_closed_windows(jobs.folder_events(feed.stream()), sinks,
+                                     os.path.join(scratch, "cp"), "1 hour", None)
+    jobs.await_done(query)
+    metrics = [m for p in query.recentProgress for m in p.get("observedMetrics", {}).values()]
+    assert sum(m["lines"] for m in metrics) == 3
+    assert sum(m["rejected"] for m in metrics) == 1
