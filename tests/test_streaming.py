@@ -245,7 +245,7 @@ def test_live_job_reports_equal_batch_reports(spark, sf_small):
     assert live == batch
 
 
-def test_folder_stream_top5_equals_batch(spark, sf_small):
+def test_folder_stream_top_five_equals_batch(spark, sf_small):
     m = files.file_events(spark, sf_small).agg(F.max("event_ms")).first()[0]
     batch = files.hourly_top_urls(spark, sf_small).where(F.col("window_end") <= m - 5000)
     got = streams.log_folder_hourly_top_urls_stream(spark, sf_small)

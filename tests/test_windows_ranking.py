@@ -23,7 +23,7 @@ def _ties_input(spark):
     return _events(spark, [(u, T + o) for u, o in offsets])
 
 
-def test_tumbling_top5_ties_and_short_window(spark):
+def test_tumbling_top_five_ties_and_short_window(spark):
     top = ranking.top_n(windows.tumbling_counts(_ties_input(spark), "1 hour"), 5)
     got = sorted((r.window_end - T, r.rank, r.url, r["count"]) for r in top.collect())
     assert got == [
