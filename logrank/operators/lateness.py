@@ -68,7 +68,10 @@ def watermark_before(events: DataFrame, order: list[str], ms: str = "event_ms",
     """
     spark = events.sparkSession
     state_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # As many ranges as the input has splits: the scan already sized those to
+    # the data, and each range then runs one Python worker over a similar
+    # share of the events.
+    n = partitions or events.rdd.getNumPartitions()
     ranged = events.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
     # One number per partition: the largest event time of all earlier
     # partitions. Bounded by the partition count, so it travels in the task
