@@ -283,3 +283,23 @@ def test_stream_reports_parsed_and_rejected_lines(spark, scratch):
     metrics = [m for p in query.recentProgress for m in p.get("observedMetrics", {}).values()]
     assert sum(m["lines"] for m in metrics) == 3
     assert sum(m["rejected"] for m in metrics) == 1
+
+
+def test_ingest_topic_quarantine(spark, scratch, sf_small):
+    from tests import brute
+
+    events_out, quarantine_out = os.path.join(scratch, "ev"), os.path.join(scratch, "q")
+    query = jobs.ingest_topic(stream_table(spark, sf_small, "log_messages"), "test-top10",
+                              events_out, quarantine_out, os.path.join(scratch, "cp"))
+    jobs.await_done(query)
+    recs = pd.read_parquet(f"{sf_small}/log_messages.parquet")
+    recs = recs[recs.topic == "test-top10"]
+    expected = []
+    for r in recs.itertuples():
+        line = None if r.value is None else bytes(r.value).decode("utf-8", "replace")
+        error = brute.parse(line)[3]
+        if error is not None:
+            expected.append((r.partition, r.offset, error))
+    bad = BatchFolder(quarantine_out).read(spark, streams.TOPIC_QUARANTINE_SCHEMA)
+    got = sorted((r.partition, r.offset, r.error) for r in bad.collect())
+    assert got == sorted(expected) and len(got) > 0
