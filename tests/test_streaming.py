@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from logrank.plans import files, streams, topic
@@ -83,12 +84,14 @@ def _closed(rows: pd.DataFrame, events_ms_max: int) -> pd.DataFrame:
     return rows[rows.window_end <= events_ms_max - 5000]
 
 
-def test_stream_trending_equals_batch_on_closed_windows(spark, sf_small):
-    batch = topic.trending_urls(spark, sf_small).toPandas()
-    m = topic.topic_events(spark, sf_small).agg(F.max("event_ms")).first()[0]
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_stream_trending_equals_batch_on_closed_windows(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    batch = topic.trending_urls(spark, folder).toPandas()
+    m = topic.topic_events(spark, folder).agg(F.max("event_ms")).first()[0]
     expected = sorted(map(tuple, _closed(batch, m)[["window_end", "rank", "url", "count"]]
                           .itertuples(index=False)))
-    got = sorted(tuple(r) for r in streams.stream_trending_urls(spark, sf_small).collect())
+    got = sorted(tuple(r) for r in streams.stream_trending_urls(spark, folder).collect())
     assert got == expected
 
 
@@ -207,8 +210,6 @@ def test_live_job_start_positions(spark, sf_small):
 
 
 def test_strict_write_leaves_nothing(spark, sf_small, scratch):
-    import pytest
-
     target = os.path.join(scratch, "strict")
     with pytest.raises(Exception, match="malformed log line"):
         files.validate_log_lines_strict(spark, sf_small).write.parquet(target)
