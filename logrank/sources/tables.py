@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BinaryType,
@@ -74,7 +75,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _stored_as_one_file(spark: SparkSession, path: str) -> bool:
-    files = spark.read.schema("_probe INT").parquet(path).inputFiles()
+    """True when ``path`` is a single Parquet file, or does not exist yet (its
+    chunks will then land beside it as ``<name>*.parquet`` files)."""
+    try:
+        files = spark.read.schema("_probe INT").parquet(path).inputFiles()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return True
     return len(files) == 1 and files[0].rstrip("/").endswith("/" + os.path.basename(path))
 
 

@@ -304,3 +304,24 @@ def test_ingest_topic_quarantine(spark, scratch, sf_small):
     bad = BatchFolder(quarantine_out).read(spark, streams.TOPIC_QUARANTINE_SCHEMA)
     got = sorted((r.partition, r.offset, r.error) for r in bad.collect())
     assert got == sorted(expected) and len(got) > 0
+
+
+def test_stream_starts_before_any_chunk(spark, scratch):
+    folder = os.path.join(scratch, "feed")
+    os.makedirs(folder)
+    stream = stream_table(spark, folder, "log_lines")
+    out = os.path.join(scratch, "out")
+    query = (jobs.folder_events(stream).writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", os.path.join(scratch, "cp"))
+             .trigger(availableNow=True).start())
+    jobs.await_done(query)
+    rows = [("logs/a.log", 1, "10.0.0.1 5 /a")]
+    spark.createDataFrame(rows, LOG_LINES_SCHEMA).coalesce(1).write.parquet(os.path.join(scratch, "chunk"))
+    chunk = [f for f in os.listdir(os.path.join(scratch, "chunk")) if f.endswith(".parquet")][0]
+    os.link(os.path.join(scratch, "chunk", chunk), os.path.join(folder, "log_lines-0001.parquet"))
+    query = (jobs.folder_events(stream_table(spark, folder, "log_lines")).writeStream
+             .format("parquet").option("path", out)
+             .option("checkpointLocation", os.path.join(scratch, "cp"))
+             .trigger(availableNow=True).start())
+    jobs.await_done(query)
+    assert [r.url for r in spark.read.parquet(out).collect()] == ["/a"]
