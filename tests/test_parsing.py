@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logrank.functions.parsing import format_line, parse_line
 from logrank.operators import parsing
 
-# (line, epoch ms, url, error) for lines written to probe each parsing rule.
+# (line, epoch ms, url, error) for lines made up to probe each parsing rule.
 CASES = [
     ("127.0.0.1 1595492263309 /k", 1595492263309, "/k", None),
     ("127.0.0.1 1595492263309 /k extra 200", 1595492263309, "/k", None),

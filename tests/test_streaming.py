@@ -19,7 +19,8 @@ H = 3600000
 
 
 class LineFeed:
-    """A folder that receives shipped log-line chunks, one per step."""
+    """A folder that receives shipped log-line chunks, one per step. The lines
+    are made up for the tests."""
 
     def __init__(self, spark, root: str):
         self.spark, self.folder, self.steps = spark, os.path.join(root, "feed"), 0
