@@ -146,3 +146,15 @@ def test_command_line_file_job_on_text_logs(spark, scratch, capsys):
     assert job_named("trending_urls") is not None
     args = parse_args(["live", "--servers", "b:9092", "--out", "o", "--checkpoint", "c"])
     assert args.topic == "test-top10" and args.starting_offsets == "latest"
+
+
+def test_kafka_records_take_the_table_layout(spark):
+    from logrank.sources.tables import RECORD_SCHEMA
+
+    # A frame shaped like the Kafka source's output, made up for the test.
+    rows = [(b"k", b"10.0.0.1 5 /a", "test-top10", 0, 7, None, 0)]
+    raw = spark.createDataFrame(rows, "key BINARY, value BINARY, topic STRING, partition INT, "
+                                      "offset BIGINT, timestamp TIMESTAMP, timestampType INT")
+    records = kafka._as_records(raw)
+    assert records.columns == RECORD_SCHEMA.fieldNames()
+    assert [f.dataType for f in records.schema.fields] == [f.dataType for f in RECORD_SCHEMA.fields]
