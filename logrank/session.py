@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 # Settings the jobs are tuned for: UTC session time, adaptive execution for
 # runtime re-planning and skew splitting, streaming state in RocksDB (off-heap
 # and spilling to local disk, with changelog checkpoints, so window state can
-# outgrow executor memory), and no web UI. The jobs' results do not depend on
-# the session time zone.
+# outgrow executor memory), checkpoint files removed once nothing refers to
+# them, and no web UI. The jobs' results do not depend on the session time zone.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,9 +21,14 @@ JOB_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
+# Where the private state folder of a local session is recorded. Spark does
+# not let a running session change spark.checkpoint.dir itself.
+LOCAL_STATE_KEY = "logrank.local.state.dir"
+
 
 def build_session(master: str | None = None, app_name: str = "logrank",
                   shuffle_partitions: int | None = None, **extra: str) -> SparkSession:
@@ -42,16 +47,17 @@ def state_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output: ``spark.checkpoint.dir``.
 
     When the setting is absent on a local session, a new private folder is
-    made and recorded in the session; on a cluster the setting is required,
+    made and remembered for the session; on a cluster the setting is required,
     since a machine-local folder would not survive an executor loss.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.conf.get(LOCAL_STATE_KEY, None))
     if not root:
         master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not (master == "local" or master.startswith("local[")):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
         root = tempfile.mkdtemp(prefix="logrank-state-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.conf.set(LOCAL_STATE_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
