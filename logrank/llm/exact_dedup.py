@@ -21,6 +21,8 @@ OTHER_SPACES = ("\t", "\n", "\x0b", "\x0c", "\r")
 # (rows / RUN_ROWS) texts with more copies than that.
 RUN_ROWS = 5_000
 
+START_CHARS = 32
+
 # Hot texts broadcast at most; beyond this the joins on them shuffle.
 MAX_BROADCAST_ROWS = 200_000
 
@@ -53,12 +55,13 @@ def group_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
            .checkpoint())
     spread = join_small(texts.withColumn("mark", F.xxhash64("norm")), hot, "mark", "left",
                         MAX_BROADCAST_ROWS)
+    # The splitters are sampled from the texts' beginnings and hashes, which are short.
     spread = spread.select(
-        "id", "norm", F.col("runs").isNotNull().alias("split"),
+        "id", "norm", "mark", F.left("norm", F.lit(START_CHARS)).alias("start"), F.col("runs").isNotNull().alias("split"),
         F.coalesce(F.pmod(F.xxhash64("id"), F.col("runs")), F.lit(0)).alias("run"))
-    neighbours = Window.partitionBy("norm", "run").orderBy(F.col("id").asc_nulls_first())
+    neighbours = Window.partitionBy("start", "mark", "run", "norm").orderBy(F.col("id").asc_nulls_first())
     whole_run = neighbours.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runs = (spread.repartitionByRange("norm", "run")
+    runs = (spread.repartitionByRange("start", "mark", "run")
             .select("id", "split",
                     F.first("id").over(whole_run).alias("run_keep"),
                     F.count(F.lit(1)).over(whole_run).alias("run_size"),
