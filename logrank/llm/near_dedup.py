@@ -8,9 +8,11 @@ above 0.9996. Half keys that no other document has are dropped before pairs
 are formed.
 
 Documents that meet are compared on their full sets. A bucket never lists all
-its pairs: its members are first compared with one central member, later with
-another one, and what has grown together by then needs no more comparing. Only
-the members of a bucket that are still apart are compared with each other.
+its pairs: its members are first compared with one central member, then with
+another one, and what has grown together by then needs no more comparing. For
+members of a bucket that are still apart, an exact prefix join finds the links
+that remain: similar sets must share one of their rarest shingles, at places
+that leave room for enough others.
 """
 
 from __future__ import annotations
@@ -111,7 +113,42 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     common = F.size(F.array_intersect("a_items", "b_items"))
     union = F.size("a_items") + F.size("b_items") - common
     return (pairs.join(left, "a").join(right, "b")
-            .filter(100 * common >= percent * union).select("a", "b"))
+            .filter(100 * common >= percent * union).select("a_group", "b_group"))
+
+
+def _rare_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Every pair of ``members`` (``node``, ``component``, ``items``) of different
+    components that can be similar enough, judged by their rarest items.
+
+    In sets ordered by rarity, the first common item of a similar pair comes
+    early: what follows it in either set must suffice for the overlap. Items
+    that one member alone has come first, so a member with many is out.
+    """
+    each = members.select("node", F.explode("items").alias("item"))
+    common = each.groupBy("item").count().filter("count > 1")
+    ranked = each.join(common, "item").groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("count", "item"))).alias("ranked"))
+    sizes = members.select("node", "component", F.size("items").alias("n"))
+    own = F.col("n") - F.size("ranked")  # items that no other member has
+    prefix = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
+    early = (ranked.join(sizes, "node")
+             .select("node", "component", "n", own.alias("own"),
+                     F.posexplode(F.slice("ranked", F.lit(1), F.greatest(prefix - own, F.lit(0))))
+                     .alias("at", "found"))
+             .select("node", "component", "n", F.col("found.item").alias("item"),
+                     (F.col("n") - F.col("own") - F.col("at")).alias("rest")).checkpoint())
+    # Members of an item's largest component are compared with the others only.
+    largest = (early.groupBy("item", "component").count().groupBy("item")
+               .agg(F.max(F.struct("count", "component"))["component"].alias("main"),
+                    F.count("*").alias("components")).filter("components > 1"))
+    others = early.join(largest, "item").filter("component != main").select(
+        "item", F.col("node").alias("a"), F.col("component").alias("a_group"),
+        F.col("n").alias("a_n"), F.col("rest").alias("a_rest"))
+    total = F.col("a_n") + F.col("n")
+    enough = (100 + percent) * F.least("a_rest", "rest") >= percent * total
+    return (others.join(early, "item").filter((F.col("a_group") != F.col("component")) & enough)
+            .select("a", F.col("node").alias("b"), "a_group", F.col("component").alias("b_group"))
+            .distinct())
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -163,36 +200,30 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     groups = central.select("node", F.col("node").alias("component"))
     about = central.select("node", "weight", "n")
 
-    def compare(groups: DataFrame, against: Column | None) -> DataFrame:
-        """Compares members of a bucket that are in different groups: with the member
-        that has the highest ``against``, or else all of them with each other."""
-        members = join_small(met.select("bucket", "node"), about.join(groups, "node"), "node",
-                             "inner", MAX_BROADCAST_ROWS)
-        mixed = members.groupBy("bucket").agg(
+    def members_of(groups: DataFrame) -> DataFrame:
+        return join_small(met.select("bucket", "node"), about.join(groups, "node"), "node",
+                          "inner", MAX_BROADCAST_ROWS)
+
+    for rank in (F.col("weight"), F.xxhash64("node")):
+        members = members_of(groups)
+        hubs = members.groupBy("bucket").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.max(F.struct((against if against is not None else F.lit(0)).alias("rank"), "node",
-                           "component", "n")).alias("hub")).filter("low != high")
-        if against is not None:
-            other = mixed.select("bucket", F.col("hub.node").alias("b"),
-                                 F.col("hub.component").alias("b_group"),
-                                 F.col("hub.n").alias("b_n"))
-        else:
-            members = members.join(mixed.select("bucket"), "bucket", "left_semi")
-            other = members.select("bucket", F.col("node").alias("b"),
-                                   F.col("component").alias("b_group"), F.col("n").alias("b_n"))
-        apart = F.col("component") != F.col("b_group")
-        if against is None:
-            apart = F.col("component") < F.col("b_group")
+            F.max(F.struct(rank.alias("rank"), "node", "component", "n")).alias("hub"))
+        hubs = hubs.filter("low != high").select(
+            "bucket", F.col("hub.node").alias("b"), F.col("hub.component").alias("b_group"),
+            F.col("hub.n").alias("b_n"))
         near = 100 * F.least("n", "b_n") >= percent * F.greatest("n", "b_n")
-        pairs = (members.join(other, "bucket").filter(apart & near)
+        pairs = (members.join(hubs, "bucket").filter(near & (F.col("component") != F.col("b_group")))
                  .select(F.col("node").alias("a"), "b", F.col("component").alias("a_group"),
                          "b_group").distinct().checkpoint())
-        links = _similar(pairs.select("a", "b"), sets, percent).join(pairs, ["a", "b"])
-        return _merged(groups, links)
-
-    groups = compare(groups, F.col("weight"))
-    groups = compare(groups, F.xxhash64("node"))
-    groups = compare(groups, None)
+        groups = _merged(groups, _similar(pairs, sets, percent))
+
+    members = members_of(groups)
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"),
+                                          F.max("component").alias("high")).filter("low != high")
+    apart = members.join(mixed, "bucket", "left_semi").select("node", "component").distinct()
+    pairs = _rare_pairs(sets.join(apart, "node"), percent).checkpoint()
+    groups = _merged(groups, _similar(pairs, sets, percent))
 
     by_set = nodes.join(groups, "node", "left").select(
         "mark", F.coalesce("component", "node").alias("component"))
