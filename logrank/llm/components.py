@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logrank.operators.joins import row_count_at_most
+
+# Up to this many edges are worked off in one task, which saves the shuffles.
+ONE_TASK_EDGES = 100_000
+
 
 def _point_to_least(edges: DataFrame, to_larger: bool) -> DataFrame:
     """Links neighbours of each node ``a`` to the least of them and ``a``.
@@ -33,9 +38,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter(
         "a != b").distinct().checkpoint()
-    state = None
+    small, state = row_count_at_most(edges, ONE_TASK_EDGES), None
     while True:
         both = edges.union(edges.select("b", "a"))
+        both = both.coalesce(1) if small else both
         edges = _point_to_least(_point_to_least(both, True), False).checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
