@@ -34,6 +34,8 @@ IDENTITY_TERMS = (
     ("old", "young", "disabled", "deaf", "blind"),
 )
 
+GROUPS = {term: group for group in IDENTITY_TERMS for term in group}
+
 TEXTS_PER_CLASS = 3_000  # training texts of each label, about
 MIN_TEXTS = 3  # training texts a word must occur in
 WORDS = 20_000  # words with weights, the most telling first
@@ -44,9 +46,13 @@ WORD = re.compile(r"[^\W\d_]+")
 
 
 def features(text: str | None) -> set[str]:
-    """The distinct words, and the beginnings of longer ones, marked by a hyphen."""
+    """The distinct words, and the beginnings of longer ones, marked by a hyphen.
+
+    Identity terms have no beginnings, which would bring their weight back in.
+    """
     words = set(WORD.findall((text or "").lower()))
-    return words.union(*({w[:n] + "-" for w in words if len(w) > n} for n in STEM_LETTERS))
+    plain = words - GROUPS.keys()
+    return words.union(*({w[:n] + "-" for w in plain if len(w) > n} for n in STEM_LETTERS))
 
 
 @dataclass
@@ -66,18 +72,17 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, swap: float = SWAP) -> Tox
     seen = Counter(w for words in sets for w in words)
     bad = Counter(w for words, label in zip(sets, toxic) if label for w in words)
     n_bad, n_good = max(1, int(toxic.sum())), max(1, int((1 - toxic).sum()))
-    groups = {term: group for group in IDENTITY_TERMS for term in group}
 
     def telling(word: str) -> float:
         return abs(bad[word] / n_bad - (seen[word] - bad[word]) / n_good)
 
     known = sorted((w for w, n in seen.items() if n >= MIN_TEXTS), key=lambda w: (-telling(w), w))
-    place = {w: k for k, w in enumerate([*groups, *(w for w in known[:WORDS] if w not in groups)])}
+    place = {w: k for k, w in enumerate([*GROUPS, *(w for w in known[:WORDS] if w not in GROUPS)])}
     row = np.array([k for k, words in enumerate(sets) for w in words if w in place], np.int64)
     col = np.array([place[w] for words in sets for w in words if w in place], np.int64)
     # Swapping a term for another changes the score by the difference of their weights.
-    swaps = Counter((place[w], place[other]) for words in sets for w in sorted(words & groups.keys())
-                    for other in groups[w] if other != w)
+    swaps = Counter((place[w], place[other]) for words in sets for w in sorted(words & GROUPS.keys())
+                    for other in GROUPS[w] if other != w)
     out, into = (np.array([pair[k] for pair in swaps], np.int64) for k in (0, 1))
     often = np.array(list(swaps.values()), float) / max(1, len(texts))
 
