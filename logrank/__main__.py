@@ -65,9 +65,9 @@ def main(argv: list[str] | None = None) -> None:
             from logrank.operators import parsing, ranking, windows
             from logrank.operators.reports import reports_from_ranked
             from logrank.sources.console import print_reports
-            from logrank.sources.logs import read_log_files
+            from logrank.sources.logs import read_log_text
 
-            lines = parsing.with_acceptance(read_log_files(spark, args.folder))
+            lines = parsing.with_acceptance(read_log_text(spark, args.folder))
             counts = windows.tumbling_counts(lines, files.FILE_SIZE, accepted=parsing.ACCEPTED)
             ranked = ranking.top_n(counts, files.FILE_TOP)
             print_reports(reports_from_ranked(ranked, args.tz, trailer=True))

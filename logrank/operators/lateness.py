@@ -32,14 +32,17 @@ _CARRY = "_carry"
 
 def _running_max_before(batches: Iterator[pd.DataFrame], ms: str, out: str,
                         carry: dict[int, int], accepted: str | None) -> Iterator[pd.DataFrame]:
-    """In row order: max of ``ms`` over earlier rows of this partition, seeded
-    with the max over all earlier partitions; null when there is none. Rows
-    not ``accepted`` take no part and are not returned."""
-    from pyspark import TaskContext
+    """In row order: max of ``ms`` over earlier rows of this range, seeded with
+    the max over all earlier ranges; null when there is none. Rows not
+    ``accepted`` take no part and are not returned.
 
+    The range is named by the rows themselves: what the caller does with the
+    result can change the number of the task that scans them."""
     lowest = np.iinfo(np.int64).min
-    best = carry.get(TaskContext.get().partitionId(), lowest)
+    best = None
     for pdf in batches:
+        if best is None and len(pdf):
+            best = carry.get(int(pdf[_PID].iloc[0]), lowest)
         if accepted is not None:
             pdf = pdf[pdf[accepted].fillna(False).astype(bool)]
         values = pdf[ms].to_numpy(dtype=np.int64)
@@ -72,12 +75,13 @@ def watermark_before(events: DataFrame, order: list[str], ms: str = "event_ms",
     # the data, and each range then runs one Python worker over a similar
     # share of the events.
     n = partitions or events.rdd.getNumPartitions()
-    ranged = events.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
+    ranged = events.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = ranged.withColumn(_PID, F.spark_partition_id()).checkpoint()
     # One number per partition: the largest event time of all earlier
     # partitions. Bounded by the partition count, so it travels in the task
     # closure.
     counted = F.col(ms) if accepted is None else F.when(F.col(accepted), F.col(ms))
-    per_part = ranged.groupBy(F.spark_partition_id().alias(_PID)).agg(
+    per_part = ranged.groupBy(_PID).agg(
         F.max(counted).alias("_part_max")
     )
     earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
@@ -94,7 +98,7 @@ def watermark_before(events: DataFrame, order: list[str], ms: str = "event_ms",
     scanned = ranged.mapInPandas(scan, schema)
     return scanned.withColumn(
         "watermark_ms", F.col("_prior_max") - F.lit(delay_ms)
-    ).drop("_prior_max")
+    ).drop("_prior_max", _PID)
 
 
 def late_events(events: DataFrame, order: list[str], window_ms: int,

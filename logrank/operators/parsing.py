@@ -102,10 +102,10 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
 def validate_strict(lines: DataFrame) -> DataFrame:
     """All parsed events, or a failed job when any line is malformed.
 
-    The check is a filter evaluated next to the scan: the first bad line a task
-    meets raises an error naming its file and line number. Because it is a
-    filter, not a projected column, column pruning can never remove it, and a
-    write of the result aborts before any output is committed.
+    All lines are checked before this returns, so no row can be read from a
+    bad input, not even the first few. The error names the file and line number
+    of a bad line. The check is a filter next to the scan, which column pruning
+    cannot remove, and stays in the result for lines that change later.
     """
     parsed = with_parsed_fields(lines)
     message = F.concat(
@@ -117,9 +117,9 @@ def validate_strict(lines: DataFrame) -> DataFrame:
         F.coalesce(F.col("line_no").cast("string"), F.lit("?")),
     )
     guard = F.when(F.col("error").isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
-    return parsed.where(guard.cast("boolean")).select(
-        "file_name", "line_no", "ip", "event_time", "url"
-    )
+    checked = parsed.where(guard.cast("boolean"))
+    checked.count()
+    return checked.select("file_name", "line_no", "ip", "event_time", "url")
 
 
 def format_access_log(events: DataFrame) -> DataFrame:

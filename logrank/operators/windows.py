@@ -91,8 +91,10 @@ def sliding_counts(events: DataFrame, size: str | int = "1 hour",
         )
         last_end = F.col("pane_end") + F.lit(size_ms - slide_ms)
         ends = F.sequence(F.col("pane_end"), last_end, F.lit(slide_ms))
+        # Dealt out by key before the fan-out, the window sums need no shuffle of their own.
         return (
-            per_pane.select(F.explode(ends).alias("window_end"), key, "n")
+            per_pane.repartition(F.col(key))
+            .select(F.explode(ends).alias("window_end"), key, "n")
             .groupBy("window_end", key)
             .agg(F.sum("n").alias("count"))
         )

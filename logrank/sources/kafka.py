@@ -16,6 +16,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logrank.functions.parsing import decode_utf8
+
 # Producer defaults: wait for every in-sync replica, so an acknowledged line
 # is not lost when a broker fails.
 DEFAULT_PRODUCER_OPTIONS = {"kafka.acks": "all"}
@@ -45,14 +47,19 @@ def _as_records(df: DataFrame) -> DataFrame:
 
 
 def read_kafka_records(spark: SparkSession, servers: str, topic: str,
-                       starting_offsets: str = "latest", streaming: bool = True,
+                       starting_offsets: str | None = None, streaming: bool = True,
                        **extra: str) -> DataFrame:
     """Records of ``topic`` as a stream (default) or, with ``streaming=False``,
-    as a bounded table up to the latest offsets."""
+    as a bounded table up to the latest offsets.
+
+    A stream starts at the latest offsets unless told otherwise, a table at the
+    earliest; a table cannot start at the latest.
+    """
+    if not streaming and starting_offsets == "latest":
+        raise ValueError("a bounded read cannot start at the latest offsets")
+    starting_offsets = starting_offsets or ("latest" if streaming else "earliest")
     reader = spark.readStream if streaming else spark.read
     options = consumer_options(servers, topic, starting_offsets, **extra)
-    if not streaming and starting_offsets == "latest":
-        options["startingOffsets"] = "earliest"
     return _as_records(reader.format("kafka").options(**options).load())
 
 
@@ -60,7 +67,7 @@ def read_kafka_lines(spark: SparkSession, servers: str, topic: str,
                      starting_offsets: str = "latest", **extra: str) -> DataFrame:
     """The topic's values as text lines (keys are ignored), as a stream."""
     records = read_kafka_records(spark, servers, topic, starting_offsets, **extra)
-    return records.select(F.col("value").cast("string").alias("value"))
+    return records.select(decode_utf8("value").alias("value"))
 
 
 def starting_offsets_json(positions: DataFrame, topic: str) -> str:

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 
 def read_log_text(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """``file_name, value``: one row per line of the text files under ``path``.
+    r"""``file_name, value``: one row per line of the text files under ``path``.
 
     Files are split across tasks like any text input, so large files read in
     parallel but line numbers are not known; :func:`read_log_files` numbers
-    the lines by reading each file whole.
+    the lines by reading each file whole. Lines end at ``\n`` only, so a
+    carriage return stays part of its line.
     """
     reader = spark.readStream if streaming else spark.read
-    lines = reader.text(path)
+    lines = reader.text(path, lineSep="\n")
     return lines.select(F.col("_metadata.file_path").alias("file_name"), "value")
 
 

@@ -30,8 +30,6 @@ def spark():
     extra = {"spark.ui.showConsoleProgress": "false"}
     session = build_session("local[*]", app_name="logrank-tests", shuffle_partitions=8, **extra)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="logrank-tests-"))
     yield session
     session.stop()
 

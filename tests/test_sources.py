@@ -6,6 +6,8 @@ from __future__ import annotations
 import io
 import json
 import os
+import subprocess
+import sys
 
 import pytest
 
@@ -76,16 +78,38 @@ def test_http_transport_fails_on_item_errors(monkeypatch):
     transport.send(b"{}\n", 0, 0, 0)
 
 
-def test_file_transport_replay_replaces(spark, scratch):
-    folder = os.path.join(scratch, "index")
-    docs = spark.createDataFrame(
-        [(1595494800000, '{"data":"x","create_time":"2020-07-23T09:00:00.000Z"}')],
-        "window_end BIGINT, doc STRING")
-    for _ in range(2):
-        search.index_documents(docs, search.FileBulkTransport(folder), 0, "idx", "job")
-    state = search.read_bulk_folder(spark, folder).collect()
-    assert [(r.index_name, r.doc_id, r.window_end, r.data) for r in state] == [
-        ("idx", "job-1595494800000", 1595494800000, "x")]
+def test_document_folder_replay_replaces(spark, scratch):
+    folder = search.DocumentFolder("file://" + os.path.join(scratch, "index"))
+    for batch_id, data in enumerate(("old", "new")):
+        docs = spark.createDataFrame([(1595494800000, data)], "window_end BIGINT, data STRING")
+        docs = docs.selectExpr("*", "timestamp_millis(window_end) create_time", "'{}' doc")
+        for _ in range(2):
+            search.index_documents(docs, folder, batch_id, "idx", "job")
+    assert [(r.index_name, r.doc_id, r.window_end, r.data) for r in folder.read(spark).collect()] \
+        == [("idx", "job-1595494800000", 1595494800000, "new")]
+
+
+def test_text_scan_keeps_carriage_returns(spark, scratch):
+    path = os.path.join(scratch, "access.log")
+    with open(path, "wb") as out:
+        out.write(b"1.1.1.1 5 /k\r\n1.1.1.1 6 /a\rb\n")
+    assert [r.value for r in read_log_text(spark, path).collect()] == [
+        "1.1.1.1 5 /k\r", "1.1.1.1 6 /a\rb"]
+
+
+def test_bounded_topic_read_cannot_start_at_the_end(spark):
+    with pytest.raises(ValueError, match="latest"):
+        kafka.read_kafka_records(spark, "broker:9092", "t", "latest", streaming=False)
+
+
+def test_job_on_a_session_without_any_setting(sf_small, scratch):
+    """A fresh process with an empty Spark configuration runs a batch and a streaming job."""
+    code = (f"from logrank.session import build_session\nfrom logrank.plans import streams, topic\n"
+            f"spark = build_session('local[2]', shuffle_partitions=2)\n"
+            f"assert topic.consumer_group_lag(spark, {sf_small!r}).count()\n"
+            f"assert streams.stream_url_totals(spark, {sf_small!r}).count()\n")
+    env = {**os.environ, "SPARK_CONF_DIR": scratch, "PYTHONPATH": os.pathsep.join(sys.path)}
+    subprocess.run([sys.executable, "-c", code], env=env, check=True, timeout=300)
 
 
 def test_text_log_folder_round_trip(spark, sf_small, scratch):

@@ -163,16 +163,11 @@ def test_ingest_topic_and_archive(spark, sf_small):
     assert archived == lines
 
 
-def test_search_index_replay_replaces(spark, sf_small):
-    state = streams.search_index_upsert(spark, sf_small)
-    docs = topic.search_documents(spark, sf_small)
-    m = topic.topic_events(spark, sf_small).agg(F.max("event_ms")).first()[0]
-    closed = docs.where(F.col("window_end") <= m - 5000)
-    assert state.count() == closed.count()
-    assert state.select("doc_id").distinct().count() == state.count()
-    got = sorted((r.window_end, r.data) for r in state.collect())
-    assert got == sorted((r.window_end, r.data) for r in closed.collect())
-    assert {r.index_name for r in state.collect()} == {"url_hours_count"}
+def test_search_index_holds_every_document(spark, sf_small):
+    state = sorted((r.window_end, r.data) for r in streams.search_index_upsert(spark, sf_small)
+                   .collect())
+    assert state == sorted((r.window_end, r.data)
+                           for r in topic.search_documents(spark, sf_small).collect())
 
 
 def test_chained_top_n_arrays_match_batch(spark, scratch, sf_small):

@@ -121,6 +121,15 @@ def test_heavy_hitters_small_summaries(spark):
     assert 400 - 50 <= got["/hot"] <= 400 and 150 - 50 <= got["/warm"] <= 150
 
 
+def test_late_events_do_not_depend_on_later_steps(spark):
+    from logrank.operators import lateness
+
+    events = spark.range(100).selectExpr("id AS arrived", "(100 - id) * 3600000 AS event_ms")
+    late = lateness.late_events(events, ["arrived"], 3600000, partitions=10)
+    assert late.count() == late.coalesce(1).count() == late.repartition(3).count() == 98
+    assert late.union(late).coalesce(2).count() == 196
+
+
 def test_late_events_per_hour(spark, sf_small):
     late = topic.late_events_hourly(spark, sf_small).toPandas()
     late["behind"] = late.watermark_ms - late.window_end
