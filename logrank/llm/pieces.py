@@ -26,7 +26,7 @@ from logrank.llm.word_cache import WordCache
 
 SPACE = "▁"  # how the vocabulary writes a space
 
-MAX_PAIRS = 500_000  # compatibility tests kept in memory
+MAX_WORDS, MAX_PAIRS = 250_000, 200_000  # words and compatibility tests kept in memory
 
 
 class PrefixTableEncoder:
@@ -56,7 +56,7 @@ class PrefixTableEncoder:
             self.words = re.compile(r"(?s).+")
         else:
             self.words = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-        self.cache = WordCache(self._encode_word)
+        self.cache = WordCache(self._encode_word, MAX_WORDS)
 
     def merge(self, text: str, edges: tuple[list, list] = ()) -> list[str]:
         """Byte-pair merging by its definition: the best pair first, from the left.
