@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from logrank.plans import files, streams, topic
+from logrank.plans import files, streams, topic, traffic
 from logrank.session import build_session
 
-MODULES = (files, topic, streams)
+MODULES = (files, topic, traffic, streams)
 
 
 def job_named(name: str):
@@ -35,6 +35,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     run.add_argument("name")
     run.add_argument("folder")
     run.add_argument("--out", help="write the result as Parquet here instead of showing it")
+    run.add_argument("--servers", help="brokers that a publishing job sends its records to")
     file_job = sub.add_parser("file-job", help="print the hourly top-5 reports")
     file_job.add_argument("folder")
     file_job.add_argument("--text", action="store_true",
@@ -55,7 +56,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = build_session(args.master)
     if args.command == "run":
-        result = job_named(args.name)(spark, args.folder)
+        options = {"servers": args.servers} if args.servers else {}
+        result = job_named(args.name)(spark, args.folder, **options)
         if args.out:
             result.write.parquet(args.out)
         else:

@@ -23,6 +23,10 @@ MAX_EPOCH_MS = 253402300799999
 # trailing line break does not slip through.
 _INTEGER_TOKEN = r"^[+-]?[0-9]+\z"
 
+# A date and time in whole seconds with a numeric offset.
+_ISO_TIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+             r"[+-][0-9]{2}:[0-9]{2}\z")
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -69,6 +73,38 @@ def parse_line(value: Column | str) -> Column:
     )
 
 
+def parse_production_line(value: Column | str) -> Column:
+    """Parse ``<ip> <time> <url> <host> <status> "<agent>"`` into ``struct<ip, event_ms,
+    url, host, http_status, http_user_agent>``, or null when a line is not of that form.
+
+    The time is ISO 8601 in whole seconds with a numeric offset. The agent may hold
+    spaces and quotes.
+    """
+    fields = F.split(F.rtrim(_col(value)), " ", 6)
+    time, status, agent = F.get(fields, 1), F.get(fields, 4), F.get(fields, 5)
+    ms = F.when(time.rlike(_ISO_TIME), F.unix_millis(time.try_cast("timestamp")))
+    fits = (
+        ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS)
+        & status.rlike(r"^[0-9]{3}\z")
+        & (F.get(fields, 0) != "") & (F.get(fields, 2) != "") & (F.get(fields, 3) != "")
+        & agent.startswith('"') & agent.endswith('"') & (F.length(agent) >= 2)
+    )
+    return F.when(fits, F.struct(
+        F.get(fields, 0).alias("ip"),
+        ms.alias("event_ms"),
+        F.get(fields, 2).alias("url"),
+        F.get(fields, 3).alias("host"),
+        status.alias("http_status"),
+        F.substr(agent, F.lit(2), F.length(agent) - 2).alias("http_user_agent"),
+    ))
+
+
+def endpoint_of(url: Column | str) -> Column:
+    """A URL's part before ``?`` or ``#``, with ``{id}`` for every all-digit segment."""
+    path = F.regexp_extract(_col(url), r"^[^?#]*", 0)
+    return F.regexp_replace(path, r"(?<![^/])[0-9]+(?![^/])", "{id}")
+
+
 def format_line(ip: Column | str, event_ms: Column | str, url: Column | str) -> Column:
     """The canonical line ``ip + ' ' + epoch-ms + ' ' + url``; the inverse of
     :func:`parse_line` for every event whose URL is not empty."""

@@ -1,105 +1,23 @@
-"""Heavy hitters per window with bounded memory: Misra-Gries summaries.
+"""Heavy hitters per window with bounded memory, by Spark's frequent-items sketch.
 
-A summary with ``k`` counters per window undercounts every key by at most
-``n / (k + 1)``, where ``n`` is the window's number of events, and never
-overcounts. Summaries merge by adding counters and then subtracting the
-``(k + 1)``-th largest counter from all, which keeps the same bound (Agarwal
-et al., "Mergeable Summaries", PODS 2012).
-
-Each task folds its Arrow batches into one summary per window, holding at most
-``k`` counters per window plus a bounded buffer of pre-counted batches. Only the summaries are shuffled; the
-merge keeps the top ``k + 1`` merged counters per window with a window-group
-limit, so no task ever sees more than ``k + 1`` keys of a window per input
-partition.
+A sketch tracks a fixed number of keys per window and task. Sketches, not
+events or keys, are shuffled and merged, so a window with millions of keys costs
+no more than one with a few thousand.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from logrank.functions.timeutil import window_end_ms
-from logrank.session import state_root
-
-_SUMMARY_SCHEMA = StructType([
-    StructField("window_end", LongType()),
-    StructField("key", StringType()),
-    StructField("counter", LongType()),
-    StructField("events", LongType()),
-])
-
-
-def counters_for(error: float) -> int:
-    """Counters per window for an undercount below ``error * n``."""
-    return math.ceil(1.0 / error)
-
-
-def _prune(summary: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries decrement on the windows holding more than ``k`` counters:
-    subtract the window's (k+1)-th largest counter and keep the positive ones
-    (at most k). ``summary`` maps (window_end, key) to a counter."""
-    sizes = summary.groupby(level=0).size()
-    over = sizes.index[sizes > k]
-    if len(over) == 0:
-        return summary
-    crowded = summary.index.get_level_values(0).isin(over)
-    big = summary[crowded].rename("counter").reset_index()
-    big = big.sort_values(["window_end", "counter"], ascending=[True, False], kind="stable")
-    rank = big.groupby("window_end").cumcount()
-    cut = big["window_end"].map(big.loc[rank == k].set_index("window_end")["counter"])
-    big = big.assign(counter=big["counter"] - cut)
-    kept = big[(big["counter"] > 0) & (rank < k)].set_index(["window_end", "key"])["counter"]
-    return pd.concat([summary[~crowded], kept])
-
 
-def _merge(summary: pd.Series, pending: list[pd.Series], k: int) -> pd.Series:
-    if not pending:
-        return summary
-    merged = pd.concat([summary, *pending]).groupby(level=[0, 1], sort=False).sum()
-    return _prune(merged, k)
-
-
-def _summarize(batches: Iterator[pd.DataFrame], k: int,
-               flush_rows: int = 200_000) -> Iterator[pd.DataFrame]:
-    """One task's summaries: counters per (window, key) and events per window.
-
-    Batches are pre-counted and merged into the summary every ``flush_rows``
-    distinct (window, key) pairs, so memory stays within that buffer plus
-    ``k`` counters per window.
-    """
-    index = pd.MultiIndex.from_arrays([pd.Series(dtype="int64"), pd.Series(dtype="object")],
-                                      names=["window_end", "key"])
-    summary = pd.Series(dtype="int64", index=index)
-    pending: list[pd.Series] = []
-    pending_rows = 0
-    totals: dict[int, int] = {}
-    for pdf in batches:
-        if "accepted" in pdf.columns:
-            pdf = pdf[pdf["accepted"].fillna(False).astype(bool)]
-        if pdf.empty:
-            continue
-        for w, n in pdf["window_end"].value_counts().items():
-            totals[int(w)] = totals.get(int(w), 0) + int(n)
-        grouped = pdf.groupby(["window_end", "key"], sort=False).size()
-        pending.append(grouped)
-        pending_rows += len(grouped)
-        if pending_rows >= flush_rows:
-            summary = _merge(summary, pending, k)
-            pending, pending_rows = [], 0
-    summary = _merge(summary, pending, k).rename("counter").reset_index()
-    counters = summary.assign(events=pd.Series(pd.NA, index=summary.index, dtype="Int64"))
-    events = pd.DataFrame({
-        "window_end": list(totals.keys()),
-        "key": pd.Series([None] * len(totals), dtype="object"),
-        "counter": pd.Series([pd.NA] * len(totals), dtype="Int64"),
-        "events": list(totals.values()),
-    })
-    yield pd.concat([counters, events], ignore_index=True)
+# A sketch that tracks k keys is off by at most 3.5 / k of all events. Windows with
+# fewer keys than it tracks are counted exactly, which is cheap up to this many.
+ERROR_OF_ONE_KEY = 3.5
+MIN_TRACKED = 1024
 
 
 def heavy_hitters(events: DataFrame, window_ms: int, key: str = "url",
@@ -108,44 +26,21 @@ def heavy_hitters(events: DataFrame, window_ms: int, key: str = "url",
     """``window_end, key, estimate`` for keys holding a large share of a window.
 
     Every key with more than ``support * n`` events is reported and no key with
-    fewer than ``(support - error) * n``; ``estimate`` lies within
-    ``[count - error * n, count]``. Keys must not be null. With ``accepted``,
-    only rows whose boolean column of that name is true are counted; they are
-    picked out inside the summaries, so the input needs no row filter.
-
-    The summaries are checkpointed: they are read twice (counters and
-    totals) and are small next to the input.
+    fewer than ``(support - error) * n``; ``estimate`` is within ``error * n`` of
+    the key's count. Keys must not be null. With ``accepted``, only rows whose
+    boolean column of that name is true are counted; the aggregation picks them
+    out, so the input needs no row filter.
     """
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
-    k = counters_for(error)
-    flag = [F.col(accepted).alias("accepted")] if accepted else []
+    tracked = max(MIN_TRACKED, math.ceil(ERROR_OF_ONE_KEY / error))
+    most = min(tracked, math.ceil(1 / (support - error)))  # keys that can be reported
+    counted = F.col(accepted) if accepted else F.lit(True)
     rows = events.select(window_end_ms(F.col(ms_col), window_ms).alias("window_end"),
-                         F.col(key).alias("key"), *flag)
-    state_root(events.sparkSession)
-    summaries = rows.mapInPandas(lambda it: _summarize(it, k), _SUMMARY_SCHEMA).checkpoint()
-
-    # One aggregation merges the counters and, under a null key, the event
-    # totals, so the summaries are computed once.
-    combined = summaries.groupBy("window_end", "key").agg(
-        F.sum("counter").alias("counter"), F.sum("events").alias("n")
-    )
-    totals = combined.where(F.col("key").isNull()).select("window_end", "n")
-    merged = combined.where(F.col("key").isNotNull()).select("window_end", "key", "counter")
-    spec = Window.partitionBy("window_end").orderBy(F.col("counter").desc(), F.col("key"))
-    top = merged.withColumn("_rank", F.row_number().over(spec)).where(F.col("_rank") <= k + 1)
-    # The (k+1)-th merged counter of the window, taken over the same
-    # partitioning as the ranking, so it costs no further shuffle.
-    whole = Window.partitionBy("window_end")
-    cut = F.max(F.when(F.col("_rank") == k + 1, F.col("counter"))).over(whole)
-    estimates = (
-        top.withColumn("_cut", F.coalesce(cut, F.lit(0)))
-        .where(F.col("_rank") <= k)
-        .select("window_end", "key", (F.col("counter") - F.col("_cut")).alias("estimate"))
-        .where(F.col("estimate") > 0)
-    )
-    return (
-        estimates.join(totals, "window_end")
-        .where(F.col("estimate") >= F.lit(support - error) * F.col("n"))
-        .select("window_end", F.col("key").alias(key), "estimate")
-    )
+                         F.col(key).alias("key"), counted.alias("counted"))
+    sketched = rows.groupBy("window_end").agg(
+        F.count_if("counted").alias("n"),
+        F.expr(f"approx_top_k(key, {most}, {tracked}) FILTER (WHERE counted)").alias("top"))
+    return (sketched.select("window_end", "n", F.inline("top").alias("key", "estimate"))
+            .where(F.col("estimate") > F.lit(support) * F.col("n"))
+            .select("window_end", F.col("key").alias(key), "estimate"))

@@ -17,6 +17,7 @@ from logrank.functions.parsing import (
     decode_utf8,
     format_line,
     parse_line,
+    parse_production_line,
 )
 from logrank.operators.joins import join_small
 
@@ -122,6 +123,24 @@ def validate_strict(lines: DataFrame) -> DataFrame:
     return checked.select("file_name", "line_no", "ip", "event_time", "url")
 
 
+def with_any_format(lines: DataFrame) -> DataFrame:
+    """``file_name, line_no, value`` with the fields of canonical and production lines.
+
+    ``host``, ``http_status`` and ``http_user_agent`` are null for canonical lines,
+    all fields are null for lines in neither format.
+    """
+    canonical, production = F.col("_canonical"), F.col("_production")
+    parsed = lines.select("file_name", "line_no", "value", parse_line("value").alias("_canonical"),
+                          parse_production_line("value").alias("_production"))
+    fields = [F.when(canonical["error"].isNull(), canonical[name]).otherwise(production[name])
+              .alias(name) for name in ("ip", "event_ms", "url")]
+    return observed(parsed.select(
+        "file_name", "line_no", "value", *fields,
+        *[production[name].alias(name) for name in ("host", "http_status", "http_user_agent")],
+        F.when(canonical["error"].isNotNull() & production.isNull(), canonical["error"])
+        .alias("error")))
+
+
 def format_access_log(events: DataFrame) -> DataFrame:
     """Canonical ``ip epoch-ms url`` lines for parsed events."""
     return events.select(

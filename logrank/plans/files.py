@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from logrank.functions.timeutil import HOUR_MS
 from logrank.operators import heavy_hitters, parsing, ranking, windows
+from logrank.operators.joins import join_small
 from logrank.operators.reports import reports_from_ranked
 from logrank.plans.topic import LOG_TOPIC
 from logrank.session import new_run_folder, state_root
@@ -27,6 +28,9 @@ LIVE_SIZE, LIVE_SLIDE, LIVE_TOP = "1 hour", "5 minutes", 10
 # The file job's ranking: clock hours, top 5.
 FILE_SIZE, FILE_TOP = "1 hour", 5
 
+# Rows of the file manifest that are broadcast at most; more are joined by a shuffle.
+MAX_FILES_TO_BROADCAST = 200_000
+
 QUARANTINE_SCHEMA = StructType([
     StructField("file_name", StringType()),
     StructField("line_no", LongType()),
@@ -156,18 +160,26 @@ def hourly_report(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFram
     return reports_from_ranked(hourly_top_urls(spark, folder), tz, trailer=True)
 
 
-def mock_log_publish(spark: SparkSession, folder: str) -> DataFrame:
+def mock_log_publish(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
     """Unkeyed topic records carrying every event's canonical line: the live
-    job's test feed. Publish them with :func:`logrank.sources.kafka.write_kafka_lines`."""
-    return kafka.producer_records(format_access_log(spark, folder), LOG_TOPIC, value="line")
+    job's test feed. They are published to the brokers ``servers`` when given."""
+    records = kafka.producer_records(format_access_log(spark, folder), LOG_TOPIC, value="line")
+    if servers:
+        kafka.write_kafka_lines(records, servers)
+    return records
 
 
-def replay_log_files_to_topic(spark: SparkSession, folder: str) -> DataFrame:
+def replay_log_files_to_topic(spark: SparkSession, folder: str,
+                              servers: str | None = None) -> DataFrame:
     """Every shipped line, verbatim, as a topic record keyed by the server
-    that wrote its file (null when the manifest does not name one)."""
+    that wrote its file (null when the manifest does not name one). They are
+    published to the brokers ``servers`` when given."""
     lines = log_lines(spark, folder).where(F.col("value").isNotNull())
     keyed = parsing.with_source_host(lines, read_table(spark, folder, "log_files"))
-    return kafka.producer_records(keyed, LOG_TOPIC, key="source_host", value="value")
+    records = kafka.producer_records(keyed, LOG_TOPIC, key="source_host", value="value")
+    if servers:
+        kafka.write_kafka_lines(records, servers)
+    return records
 
 
 def mock_log_file_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,24 +190,32 @@ def mock_log_file_write(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(target, lineSep="\n").select(F.col("value").alias("line"))
 
 
-
 def approx_hourly_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     """URLs above 1% of an hour's requests, counted within 0.1% of the hour."""
     return heavy_hitters.heavy_hitters(file_lines_parsed(spark, folder), HOUR_MS, "url",
                                        support=0.01, error=0.001, accepted=parsing.ACCEPTED)
 
 
+def counts_per_file(spark: SparkSession, folder: str, about: str) -> DataFrame:
+    """``window_end, url, count`` per log file and clock hour, with the manifest's column
+    ``about`` (null for files that it does not list).
+
+    Requests are counted before the join, so no raw line is ever shuffled.
+    """
+    counts = windows.tumbling_counts(file_lines_parsed(spark, folder), FILE_SIZE,
+                                     key=["file_name", "url"], accepted=parsing.ACCEPTED)
+    manifest = read_table(spark, folder, "log_files").select("file_name", about)
+    return join_small(counts, manifest, "file_name", "left", MAX_FILES_TO_BROADCAST)
+
+
 def hourly_top_urls_by_host(spark: SparkSession, folder: str) -> DataFrame:
     """The file job per server: top 5 URLs per clock hour and source host.
 
     Lines of files without a manifest row, or without a host, are grouped
     under a null host.
     """
-    lines = parsing.with_source_host(log_lines(spark, folder),
-                                     read_table(spark, folder, "log_files"))
-    events = parsing.with_acceptance(lines)
-    counts = windows.tumbling_counts(events, FILE_SIZE, key=["source_host", "url"],
-                                     accepted=parsing.ACCEPTED)
+    counts = counts_per_file(spark, folder, "source_host").groupBy(
+        "source_host", "window_end", "url").agg(F.sum("count").alias("count"))
     return ranking.top_n_by(counts, FILE_TOP, ["source_host", "window_end"])
 
 

@@ -182,3 +182,15 @@ def test_kafka_records_take_the_table_layout(spark):
     records = kafka._as_records(raw)
     assert records.columns == RECORD_SCHEMA.fieldNames()
     assert [f.dataType for f in records.schema.fields] == [f.dataType for f in RECORD_SCHEMA.fields]
+
+
+def test_publishing_jobs_write_to_the_brokers(spark, sf_small, monkeypatch):
+    sent = []
+    monkeypatch.setattr(files.kafka, "write_kafka_lines",
+                        lambda records, servers: sent.append((records, servers)))
+    files.mock_log_publish(spark, sf_small)
+    assert not sent
+    for job in (files.mock_log_publish, files.replay_log_files_to_topic):
+        records = job(spark, sf_small, servers="broker:9092")
+        assert sent.pop() == (records, "broker:9092")
+        assert records.columns == ["topic", "key", "value"]

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from logrank.operators import parsing, ranking
 from logrank.plans import files, streams, topic
 from logrank.sources.batches import BatchFolder, UpsertFolder
 from logrank.sources.tables import LOG_LINES_SCHEMA, stream_table
@@ -40,19 +41,22 @@ def _run_steps(spark, scratch, steps, n, size, slide):
     feed = LineFeed(spark, scratch)
     out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint")
     seen, emitted, dropped = set(), [], []
+    drops = jobs.WatermarkDrops()
+    spark.streams.addListener(drops)
     for events in steps:
         feed.add(events)
         sinks = jobs.RankedWindowSinks(out, n)
         query = jobs.rank_closed_windows(jobs.folder_events(feed.stream()), sinks, checkpoint,
                                          size, slide)
         jobs.await_done(query)
-        dropped.append(jobs.dropped_by_watermark(query))
+        dropped.append(drops.total(query))
         rows = sinks.ranked.read(spark, streams.RANKED_SCHEMA).collect()
         new = sorted((r.window_end - T, r.url, r["count"]) for r in rows
                      if (r.window_end, r.rank) not in seen)
         seen |= {(r.window_end, r.rank) for r in rows}
         assert len(rows) == len(seen), "a window rank was emitted twice"
         emitted.append(new)
+    spark.streams.removeListener(drops)
     return emitted, dropped
 
 
@@ -321,3 +325,40 @@ def test_stream_starts_before_any_chunk(spark, scratch):
              .trigger(availableNow=True).start())
     jobs.await_done(query)
     assert [r.url for r in spark.read.parquet(out).collect()] == ["/a"]
+
+
+def test_drops_are_complete_beyond_the_kept_progress_reports(spark, scratch):
+    """Two late rows, the first of them followed by more reports than a query keeps."""
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(kept)
+    spark.conf.set(kept, "2")
+    drops = jobs.WatermarkDrops()
+    spark.streams.addListener(drops)
+    try:
+        feed = LineFeed(spark, scratch)
+        steps = [9 * H, 1, 10 * H, 11 * H, 12 * H, 2]
+        query = None
+        for n, ms in enumerate(steps):
+            feed.add([("/a", ms)])
+            if query is None:
+                query = jobs.write_final_counts(
+                    jobs.folder_events(feed.stream()), os.path.join(scratch, "out"),
+                    os.path.join(scratch, "checkpoint"), "1 hour",
+                    trigger={"processingTime": "0 seconds"})
+            query.processAllAvailable()
+        query.stop()
+        assert drops.total(query) == 2
+    finally:
+        spark.streams.removeListener(drops)
+        spark.conf.set(kept, before)
+
+
+def test_live_job_from_stored_positions(spark, sf_small):
+    """The stream's closed windows equal a batch ranking of the records from there on."""
+    records = topic.resume_from_committed_offsets(spark, sf_small)
+    events = parsing.accepted_events(records, "line")
+    last = events.agg(F.max("event_ms")).first()[0]
+    expected = ranking.top_n(topic.trending_counts(events), 10).where(
+        F.col("window_end") <= last - 5000)
+    got = streams.live_trending_from_group_offsets(spark, sf_small)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))

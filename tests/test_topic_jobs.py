@@ -139,25 +139,22 @@ def test_late_events_per_hour(spark, sf_small):
     assert got == {w: (int(r.n), int(r.worst)) for w, r in expected.iterrows()}
 
 
-def test_summaries_keep_the_misra_gries_bound():
-    from logrank.operators.heavy_hitters import _summarize
+def test_heavy_hitters_keep_the_bound_with_more_keys_than_tracked(spark):
+    from logrank.operators.heavy_hitters import heavy_hitters
 
     rng = np.random.default_rng(3)
     keys = np.concatenate([np.repeat(["/hot"], 3000), np.repeat(["/warm"], 900),
-                           rng.integers(0, 400, 6100).astype(str)])
+                           rng.integers(0, 20000, 36100).astype(str)])
     rng.shuffle(keys)
-    frame = pd.DataFrame({"window_end": np.repeat([3600000, 7200000], 5000), "key": keys})
-    batches = [frame.iloc[i:i + 700] for i in range(0, len(frame), 700)]
-    out = next(_summarize(iter(batches), k=10, flush_rows=50))
-    counters = out[out.key.notna()]
-    assert counters.groupby("window_end").size().max() <= 10
-    truth = frame.groupby(["window_end", "key"]).size()
-    n = frame.groupby("window_end").size()
-    for r in counters.itertuples():
-        c = truth[(r.window_end, r.key)]
-        assert c - n[r.window_end] / 11 <= r.counter <= c
-    events = out[out.key.isna()].set_index("window_end")["events"]
-    assert events.to_dict() == n.to_dict()
+    frame = pd.DataFrame({"event_ms": np.repeat([1, 3600001], 20000), "url": keys})
+    truth = frame.groupby(["event_ms", "url"]).size()
+    assert truth.groupby("event_ms").size().min() > 8000
+    events = spark.createDataFrame(frame).repartition(7)
+    found = heavy_hitters(events, 3600000, support=0.01, error=0.003).collect()
+    assert sorted((r.window_end, r.url) for r in found) == [
+        (end, url) for end in (3600000, 7200000) for url in ("/hot", "/warm")]
+    for r in found:
+        assert abs(r.estimate - truth[(r.window_end - 3599999, r.url)]) <= 0.003 * 20000
 
 
 def _position(row: tuple) -> tuple:
