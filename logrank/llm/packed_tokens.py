@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logrank.llm.files import locate, new_file
+from logrank.llm.files import locate, new_file, one_per_task
 from logrank.llm.word_cache import WordCache
 from logrank.session import state_root
 
@@ -224,5 +224,5 @@ def read_packed(files: DataFrame) -> DataFrame:
                         rows, held = [], 0
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids"])
 
-    return (files.repartition(F.col("part")).select("uri", "doc_ids", "start")
+    return (one_per_task(files, "part").select("uri", "doc_ids", "start")
             .mapInPandas(read, "doc_id long, start long, n_tokens long, ids binary"))

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logrank.llm.files import locate, new_file
+from logrank.llm.files import locate, new_file, one_per_task
 from logrank.operators.joins import join_small
 from logrank.session import state_root
 
@@ -220,6 +220,6 @@ def read_archives(packages: DataFrame) -> DataFrame:
                         rows = []
                 yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
 
-    return packages.repartition(F.col("uri")).mapInPandas(
+    return one_per_task(packages, "uri").mapInPandas(
         read, "page_id long, url string, record_type string, payload_bytes long, "
               "payload_digest string, refers_to long, payload binary")

@@ -16,6 +16,7 @@ from logrank.llm import exact_dedup, language_id, near_dedup, packed_tokens, per
 from logrank.llm import pieces, tool_calls, toxicity, web_archives
 from logrank.llm.components import connected_components
 from logrank.llm.decontamination import find_benchmark_passages
+from logrank.llm.files import one_per_task
 from logrank.llm.queries import PIECE_MODEL, WORD_MODEL, tokenizer_file
 
 WORDS = [f"w{k}" for k in range(300)]
@@ -132,6 +133,13 @@ def test_packed_tokens_round_trip(spark, scratch):
     assert packed_tokens.read_packed(empty).count() == 0
 
 
+def test_files_are_read_by_many_tasks(spark):
+    files = spark.range(0, 40, 1, 8).withColumnRenamed("id", "part")
+    tasks = one_per_task(files, "part").select(F.spark_partition_id().alias("task"))
+    assert tasks.distinct().count() > 30
+    assert one_per_task(files.limit(0), "part").count() == 0
+
+
 @pytest.mark.parametrize("bits", [1, 7, 11, 16, 17, 32])
 def test_packed_file_random_access(scratch, bits):
     ids = np.random.default_rng(1).integers(0, 1 << bits, 150_001).astype("<u4")
