@@ -170,6 +170,22 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
     return decode(F.coalesce(ids, F.lit(b"")))
 
 
+def encode_and_decode(text: Column, model_file: str) -> Column:
+    """``piece_ids`` as :func:`encode_pieces` gives them, and ``decoded``, their text.
+
+    One function does both, so an executor needs Python workers for one only.
+    """
+
+    @pandas_udf("piece_ids binary, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        encode, model = _encoder(model_file).encode, _decoder(model_file)
+        ids = [encode(text) for text in texts]
+        decoded = [model.decode(np.frombuffer(found, "<u4").tolist()) for found in ids]
+        return pd.DataFrame({"piece_ids": ids, "decoded": decoded})
+
+    return both(F.coalesce(text, F.lit("")))
+
+
 def tokenize(docs: DataFrame, model_file: str, text_col: str = "text",
              ids_col: str = "piece_ids") -> DataFrame:
     """``docs`` with the token ids of its texts; a column named ``ids_col`` is replaced."""

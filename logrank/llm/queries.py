@@ -17,7 +17,7 @@ from logrank.llm.language_id import identify_language, train_language_model
 from logrank.llm.near_dedup import group_near_copies
 from logrank.llm.packed_tokens import read_packed, write_packed
 from logrank.llm.personal_data import KINDS, find_personal_data, train_tagger
-from logrank.llm.pieces import decode_pieces, tokenize
+from logrank.llm.pieces import encode_and_decode
 from logrank.llm.sampling import held_out
 from logrank.llm.toxicity import toxicity_score, train_toxicity
 from logrank.llm.web_archives import read_archives, write_archives
@@ -43,12 +43,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, folder: str,
                      tokenizers: str | None = None) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text decoded from them."""
-    model = tokenizer_file(PIECE_MODEL, tokenizers)
-    docs = tokenize(read_table(spark, folder, "documents").select("doc_id", "text"), model)
-    return docs.select("doc_id", (F.length("piece_ids") / 4).cast("long").alias("n_tokens"),
-                       F.sha2("piece_ids", 256).alias("ids_sha256"),
-                       F.sha2(decode_pieces(F.col("piece_ids"), model), 256)
-                       .alias("decoded_sha256"))
+    docs = read_table(spark, folder, "documents").select("doc_id", encode_and_decode(
+        F.col("text"), tokenizer_file(PIECE_MODEL, tokenizers)).alias("found"))
+    return docs.select("doc_id", (F.length("found.piece_ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("found.piece_ids", 256).alias("ids_sha256"),
+                       F.sha2("found.decoded", 256).alias("decoded_sha256"))
 
 
 def packed_corpus(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -112,11 +112,13 @@ def test_pieces_match_the_library(spark):
     texts = ODD + made_up_texts(6, 10) + ["  two  spaces ", "▁▁ \n\n▁", "the" * 30]
     texts += ["".join(draw.choices("abcdehilnorst  \n.▁é日1", k=30)) for _ in range(300)]
     rows = pieces.tokenize(frame(spark, texts), model).withColumn(
-        "back", pieces.decode_pieces(F.col("piece_ids"), model)).collect()
+        "back", pieces.decode_pieces(F.col("piece_ids"), model)).withColumn(
+        "both", pieces.encode_and_decode(F.col("text"), model)).collect()
     for row in rows:
         ids = library.encode(row.text or "", add_bos=True, add_eos=True)
         assert np.frombuffer(row.piece_ids, "<u4").tolist() == ids
         assert row.back == library.decode(ids)
+        assert tuple(row.both) == (row.piece_ids, row.back)
 
 
 def test_packed_tokens_round_trip(spark, scratch):
