@@ -16,7 +16,7 @@ from logrank.llm.decontamination import find_benchmark_passages
 from logrank.llm.exact_dedup import group_exact_copies
 from logrank.llm.language_id import identify_language, train_language_model
 from logrank.llm.near_dedup import group_near_copies
-from logrank.llm.pieces import decode_pieces, tokenize
+from logrank.llm.pieces import encode_and_decode
 from logrank.llm.queries import PIECE_MODEL, tokenizer_file
 from logrank.operators.joins import join_small
 from logrank.session import new_run_folder
@@ -56,9 +56,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def add_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Adds each text's SentencePiece ids, and whether they decode to the same text."""
-    model = tokenizer_file(PIECE_MODEL)
-    return tokenize(docs, model).withColumn(
-        "decodes", decode_pieces(F.col("piece_ids"), model) == F.col("text"))
+    found = encode_and_decode(F.col("text"), tokenizer_file(PIECE_MODEL))
+    return docs.withColumn("_found", found).withColumns({
+        "piece_ids": F.col("_found.piece_ids"),
+        "decodes": F.col("_found.decoded") == F.col("text"),
+    }).drop("_found")
 
 
 STAGES = [
