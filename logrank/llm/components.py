@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logrank.operators.joins import row_count_at_most
 
-# Up to this many edges are worked off in one task, which saves the shuffles.
+# Up to this many edges are joined up in one task, which saves the shuffles.
 ONE_TASK_EDGES = 100_000
 
 
@@ -28,20 +31,41 @@ def _point_to_least(edges: DataFrame, to_larger: bool) -> DataFrame:
     return links.filter("a != b").distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The components of the edges of one task, each node led to a smaller one or itself."""
+    above: dict[int, int] = {}
+
+    def least(node: int) -> int:
+        while above[node] != node:
+            above[node] = node = above[above[node]]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].tolist(), batch["b"].tolist()):
+            above.setdefault(a, a)
+            above.setdefault(b, b)
+            low, high = sorted((least(a), least(b)))
+            above[high] = low
+    yield pd.DataFrame({"node": list(above), "component": [least(node) for node in above]},
+                       dtype="int64")
+
+
+def connected_components(edges: DataFrame, one_task_edges: int = ONE_TASK_EDGES) -> DataFrame:
     """The component of every node of ``edges`` (``a``, ``b``), as ``node``, ``component``.
 
-    A component is named by its smallest node. The nodes of each component are
-    drawn to their least neighbour, alternately from above and below, until
+    A component is named by its smallest node. Up to ``one_task_edges`` distinct
+    edges are joined up in one task. In larger graphs the nodes of each component
+    are drawn to their least neighbour, alternately from above and below, until
     all point straight at the smallest. That takes few rounds even for long
     chains, and no task ever holds a component.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter(
         "a != b").distinct().checkpoint()
-    small, state = row_count_at_most(edges, ONE_TASK_EDGES), None
+    if row_count_at_most(edges, one_task_edges):
+        return edges.coalesce(1).mapInPandas(_join_up, "node long, component long").checkpoint()
+    state = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        both = both.coalesce(1) if small else both
         edges = _point_to_least(_point_to_least(both, True), False).checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:

@@ -39,7 +39,7 @@ FACTORS = np.random.default_rng(7).integers(
     0, 1 << 63, 2 * HALF_KEYS * KEY_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 HASHED_AT_ONCE = 4096  # shingles
 
-# Rows of a component table that are broadcast at most; more are joined by a shuffle.
+# Rows of component tables and lists of pairs broadcast at most; more are joined by a shuffle.
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -99,11 +99,14 @@ def _sets(words: int):
     return gather
 
 
-def _shared(nodes: DataFrame, keys: Column, name: str) -> DataFrame:
-    """For each node, those of its half keys that other nodes have too."""
-    each = nodes.select("node", F.explode(keys).alias("key"))
+def _shared_keys(nodes: DataFrame) -> DataFrame:
+    """For each node, those of its left and right half keys that other nodes have too."""
+    each = nodes.select("node", F.posexplode("keys").alias("at", "key"))
     common = each.groupBy("key").count().filter("count > 1").select("key")
-    return each.join(common, "key").groupBy("node").agg(F.collect_list("key").alias(name))
+    left = F.col("at") < HALF_KEYS
+    return each.join(common, "key").groupBy("node").agg(
+        F.collect_list(F.when(left, F.col("key"))).alias("left_keys"),
+        F.collect_list(F.when(~left, F.col("key"))).alias("right_keys"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -112,7 +115,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     right = sets.select(F.col("node").alias("b"), F.col("items").alias("b_items"))
     common = F.size(F.array_intersect("a_items", "b_items"))
     union = F.size("a_items") + F.size("b_items") - common
-    return (pairs.join(left, "a").join(right, "b")
+    return (join_small(left, pairs, "a", "inner", MAX_BROADCAST_ROWS).join(right, "b")
             .filter(100 * common >= percent * union).select("a_group", "b_group"))
 
 
@@ -152,13 +155,13 @@ def _rare_pairs(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``groups`` (``node``, ``component``) after joining what ``links`` connect."""
+    """``groups`` (``node``, ``component`` and more) after joining what ``links`` connect."""
     found = connected_components(links.select(F.col("a_group").alias("a"),
                                               F.col("b_group").alias("b")))
     merged = join_small(groups, found.select(F.col("node").alias("component"),
                                              F.col("component").alias("into")),
                         "component", "left", MAX_BROADCAST_ROWS)
-    return merged.select("node", F.coalesce("into", "component").alias("component")).checkpoint()
+    return merged.withColumn("component", F.coalesce("into", "component")).drop("into").checkpoint()
 
 
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -183,11 +186,9 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     nodes = signed.filter("n > 0").groupBy("mark").agg(
         F.min("id").alias("node"), F.first("n").alias("n"), F.first("keys").alias("keys"))
     nodes = nodes.checkpoint()
-    left = _shared(nodes, F.slice("keys", 1, HALF_KEYS), "left_keys")
-    right = _shared(nodes, F.slice("keys", HALF_KEYS + 1, HALF_KEYS), "right_keys")
     tables = F.flatten(F.transform("left_keys", lambda x: F.transform(
         "right_keys", lambda y: F.xxhash64(x, y))))
-    met = left.join(right, "node").select("node", F.explode(tables).alias("bucket"))
+    met = _shared_keys(nodes).select("node", F.explode(tables).alias("bucket"))
     sizes = met.groupBy("bucket").count().filter("count > 1")
     met = met.join(sizes, "bucket").checkpoint()
 
@@ -197,12 +198,10 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sets = (texts.join(central.select(F.col("node").alias("id")), "id")
             .select(F.col("id").alias("node"), "text").dropDuplicates(["node"])
             .mapInPandas(_sets(shingle_words), "node long, items array<long>").checkpoint())
-    groups = central.select("node", F.col("node").alias("component"))
-    about = central.select("node", "weight", "n")
+    groups = central.withColumn("component", F.col("node"))
 
     def members_of(groups: DataFrame) -> DataFrame:
-        return join_small(met.select("bucket", "node"), about.join(groups, "node"), "node",
-                          "inner", MAX_BROADCAST_ROWS)
+        return join_small(met.select("bucket", "node"), groups, "node", "inner", MAX_BROADCAST_ROWS)
 
     for rank in (F.col("weight"), F.xxhash64("node")):
         members = members_of(groups)
@@ -222,10 +221,11 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     mixed = members.groupBy("bucket").agg(F.min("component").alias("low"),
                                           F.max("component").alias("high")).filter("low != high")
     apart = members.join(mixed, "bucket", "left_semi").select("node", "component").distinct()
-    pairs = _rare_pairs(sets.join(apart, "node"), percent).checkpoint()
+    apart = join_small(sets, apart.checkpoint(), "node", "inner", MAX_BROADCAST_ROWS)
+    pairs = _rare_pairs(apart, percent).checkpoint()
     groups = _merged(groups, _similar(pairs, sets, percent))
 
-    by_set = nodes.join(groups, "node", "left").select(
+    by_set = nodes.join(groups.select("node", "component"), "node", "left").select(
         "mark", F.coalesce("component", "node").alias("component"))
     found = signed.join(by_set, "mark", "left").withColumn(
         "component_id", F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")))

@@ -73,11 +73,13 @@ def test_near_copies(spark):
     assert near_dedup.group_near_copies(frame(spark, [])).count() == 0
 
 
-def test_components_of_a_long_chain(spark):
+@pytest.mark.parametrize("one_task_edges", [0, 1000])
+def test_components_of_a_long_chain(spark, one_task_edges):
     edges = spark.createDataFrame([(k, k - 1) for k in range(1, 200)] + [
         (900, 901), (901, 900), (5, 5)], "a long, b long")
-    found = {r.node: r.component for r in connected_components(edges).collect()}
+    found = {r.node: r.component for r in connected_components(edges, one_task_edges).collect()}
     assert found == {k: 0 for k in range(200)} | {900: 900, 901: 900}
+    assert connected_components(edges.limit(0), one_task_edges).count() == 0
 
 
 def test_benchmark_passages(spark):
