@@ -362,3 +362,16 @@ def test_live_job_from_stored_positions(spark, sf_small):
         F.col("window_end") <= last - 5000)
     got = streams.live_trending_from_group_offsets(spark, sf_small)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_batches_without_closed_windows_write_nothing(spark, scratch):
+    out = os.path.join(scratch, "quiet")
+    sinks = jobs.RankedWindowSinks(out, 5, reports=True)
+    rows = spark.createDataFrame([(3600000, "/a", 2)], "window_end long, url string, count long")
+    sinks(rows.limit(0), 0)
+    assert not os.path.exists(out)
+    sinks(rows, 1)
+    sinks(rows.limit(0), 2)
+    for folder in ("ranked", "reports"):
+        assert [f for f in os.listdir(os.path.join(out, folder)) if f.startswith("batch_id")] == [
+            "batch_id=1"]
