@@ -19,38 +19,66 @@ from logrank.llm.near_dedup import group_near_copies
 from logrank.llm.pieces import encode_and_decode
 from logrank.llm.queries import PIECE_MODEL, tokenizer_file
 from logrank.operators.joins import join_small
-from logrank.session import new_run_folder
+from logrank.session import new_run_folder, state_root
 from logrank.sources.tables import read_table
 
-# Ids of removed documents that are broadcast at most; more are joined by a shuffle.
-MAX_BROADCAST_IDS = 1_000_000
+# Removed rows that are broadcast at most; more are joined by a shuffle.
+MAX_BROADCAST_ROWS = 1_000_000
+
+# The column that tells rows apart, since document ids may repeat or be missing.
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with row numbers that stay the same however often they are read."""
+    if ROW in docs.columns:
+        return docs
+    state_root(docs.sparkSession)
+    return docs.withColumn(ROW, F.monotonically_increasing_id()).checkpoint()
 
 
 def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    return join_small(docs, removed.select("doc_id").checkpoint(), "doc_id", "left_anti",
-                      MAX_BROADCAST_IDS)
+    return join_small(docs, removed.select(ROW).checkpoint(), ROW, "left_anti",
+                      MAX_BROADCAST_ROWS)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Removes texts without letters and texts unlike every language of the labels."""
+    """Removes texts without letters and texts unlike every language of the labels.
+
+    Also numbers the rows. Writing the result fixes the numbers for later stages.
+    """
     model = train_language_model(docs)
-    found = docs.withColumn("_found", identify_language(F.col("text"), model, spark))
+    found = docs.withColumn(ROW, F.monotonically_increasing_id()).withColumn(
+        "_found", identify_language(F.col("text"), model, spark))
     return found.filter("NOT _found.rejected").drop("_found")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of equal texts."""
-    return _without(docs, group_exact_copies(docs).filter("NOT kept"))
+    """Keeps one row of each group of equal texts, the one with the smallest id."""
+    docs = _numbered(docs)
+    copies = group_exact_copies(docs.withColumn("_key", F.struct("doc_id", ROW)), "_key")
+    return _without(docs, copies.filter("NOT kept").select(f"_key.{ROW}"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near copies, compared by five-word shingles."""
-    return _without(docs, group_near_copies(docs, shingle_words=5).filter("NOT kept"))
+    """Keeps one row of each group of near copies, the one with the smallest id.
+
+    Texts are compared by five-word shingles.
+    """
+    docs = _numbered(docs)
+    others = (group_near_copies(docs, ROW, shingle_words=5).filter("NOT kept")
+              .select(ROW, F.col("component_id").alias("group")).checkpoint())
+    firsts = others.select(F.col("group").alias(ROW), "group").distinct()
+    members = join_small(docs.select("doc_id", ROW), others.union(firsts).checkpoint(), ROW,
+                         "inner", MAX_BROADCAST_ROWS).checkpoint()
+    kept = members.groupBy("group").agg(F.min(F.struct("doc_id", ROW))[ROW].alias(ROW))
+    return _without(docs, members.join(kept.select(ROW), ROW, "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Removes documents that hold a passage of a benchmark item."""
-    found = find_benchmark_passages(docs, read_table(spark, folder, "benchmark"))
+    """Removes rows that hold a passage of a benchmark item."""
+    docs = _numbered(docs)
+    found = find_benchmark_passages(docs, read_table(spark, folder, "benchmark"), ROW)
     return _without(docs, found.filter("contaminated"))
 
 
@@ -60,7 +88,7 @@ def add_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.withColumn("_found", found).withColumns({
         "piece_ids": F.col("_found.piece_ids"),
         "decodes": F.col("_found.decoded") == F.col("text"),
-    }).drop("_found")
+    }).drop("_found", ROW)
 
 
 STAGES = [

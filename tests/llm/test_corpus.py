@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from logrank.llm import exact_dedup, language_id, near_dedup, packed_tokens, personal_data
 from logrank.llm import pieces, tool_calls, toxicity, web_archives
 from logrank.llm.components import connected_components
@@ -73,6 +74,25 @@ def test_near_copies(spark):
     assert near_dedup.group_near_copies(frame(spark, [])).count() == 0
 
 
+def test_stages_remove_rows_not_ids(spark, scratch):
+    # Made-up texts under ids that repeat or are missing.
+    long, other, leak = (" ".join(random.Random(k).choices(WORDS, k=100)) for k in range(3))
+    frame(spark, [leak[:200]], "item_id").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    def left(stage, rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+        kept = stage(spark, docs, scratch).select("doc_id", "text").collect()
+        return sorted(map(tuple, kept), key=repr)
+    assert left(corpus_pipeline.drop_exact_copies, [
+        (5, "A"), (3, "A"), (5, "B"), (7, "C"), (7, "C"), (None, "D"), (None, "D"), (None, "E")]) == [
+        (3, "A"), (5, "B"), (7, "C"), (None, "D"), (None, "E")]
+    assert left(corpus_pipeline.drop_near_copies, [
+        (5, long + " end"), (5, other), (5, other), (3, long), (None, leak)]) == sorted(
+        [(3, long), (5, other), (None, leak)], key=repr)
+    assert left(corpus_pipeline.drop_benchmark_leaks, [
+        (None, leak), (5, leak), (5, other), (None, long)]) == sorted(
+        [(5, other), (None, long)], key=repr)
+
+
 @pytest.mark.parametrize("one_task_edges", [0, 1000])
 def test_components_of_a_long_chain(spark, one_task_edges):
     edges = spark.createDataFrame([(k, k - 1) for k in range(1, 200)] + [
