@@ -46,7 +46,7 @@ def _argument_errors(params: Column, values: Column) -> Column:
 
 def _call_order(calls: DataFrame) -> DataFrame:
     """The round in which each call's turn comes; none for calls in or behind a cycle."""
-    refers = F.regexp_extract_all("arguments", F.lit(r':\s*"\$([^"\\]+)"'), F.lit(1))
+    refers = F.regexp_extract_all("arguments", F.lit(r'[:,\[]\s*"\$([^"\\]+)"(?!\s*:)'), F.lit(1))
     waits = (calls.select("conv_id", "call_id", F.explode(F.array_distinct(refers)).alias("needs"))
              .join(calls.select("conv_id", F.col("call_id").alias("needs")), ["conv_id", "needs"])
              .checkpoint())

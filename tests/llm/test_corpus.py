@@ -289,3 +289,16 @@ def test_tool_calls(spark):
         (1, "c3"): (None, ["no_result", "cycle", "missing:b", "type:a"]),
         (1, "c4"): (None, ["no_result", "cycle", "missing:b", "type:a"]),
         (2, "c1"): (0, ["unknown_tool", "invalid_json", "no_result"])}
+
+
+def test_references_inside_arrays(spark):
+    # Made-up calls: c0 needs c1 and c2, c2 needs c1; names of arguments are no references.
+    calls = spark.createDataFrame([
+        (1, "c0", 0, "add", '{"a": [1, ["$c1", "$c2"]]}'), (1, "c1", 1, "add", '{"a": 1, "$c0": 2}'),
+        (1, "c2", 2, "add", '{"a": ["x", "$c1"]}')],
+        "conv_id long, call_id string, turn long, name string, arguments string")
+    results = calls.select("conv_id", "call_id", "turn", F.lit("r").alias("content"))
+    schemas = spark.createDataFrame([], "name string, params array<struct<name: string, "
+                                        "type: string, required: boolean>>")
+    rows = tool_calls.link_tool_calls(calls, results, schemas).collect()
+    assert {r.call_id: r.depth for r in rows} == {"c0": 2, "c1": 0, "c2": 1}
