@@ -8,19 +8,24 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logrank.llm.decontamination import find_benchmark_passages
 from logrank.llm.exact_dedup import group_exact_copies
+from logrank.llm.hard_negatives import mine_hard_negatives
 from logrank.llm.language_id import identify_language, train_language_model
 from logrank.llm.near_dedup import group_near_copies
+from logrank.llm.nearest import nearest_neighbours
 from logrank.llm.packed_tokens import read_packed, write_packed
 from logrank.llm.personal_data import KINDS, find_personal_data, train_tagger
 from logrank.llm.pieces import encode_and_decode
 from logrank.llm.sampling import held_out
 from logrank.llm.toxicity import toxicity_score, train_toxicity
+from logrank.llm.vectors import finite
 from logrank.llm.web_archives import read_archives, write_archives
+from logrank.llm.whitening import covariance, fit_whitening, whiten
 from logrank.session import new_run_folder
 from logrank.sources.tables import read_table
 
@@ -91,6 +96,50 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The whitened components of every embedding, one row each, with measures of the fit.
+
+    Embeddings are rounded down to 64ths first. ``deviation`` is an embedding's exact
+    distance from the mean, squared and scaled; it is null where 64 bits can't hold it.
+    """
+    rows = read_table(spark, folder, "embeddings").filter(finite(F.col("embedding"))).select(
+        "vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+        .alias("x"))
+    model = fit_whitening(rows, "x")
+    white = whiten(rows, "x", model)
+    kept = len(model.variances)
+    error = np.abs(covariance(white, "whitened").matrix - np.eye(kept)).max(initial=0)
+    sums = F.lit([int(s) for s in model.fitted.sums]).cast("array<long>")
+    apart = F.zip_with("x", sums, lambda x, s: F.try_subtract(
+        F.try_multiply(x, F.lit(model.fitted.count)), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"),
+                            lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (white.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened"))
+            .select("vec_id", (F.col("pos") + 1).alias("component"),
+                    F.lit(model.fitted.count).cast("long").alias("n"), "deviation",
+                    F.col("col").alias("whitened"), F.get(explained, F.col("pos")).alias("explained"),
+                    F.lit(float(error)).alias("identity_error")))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, in 256ths rounded down.
+
+    The label of every seventh row is moved on by one, as a test of wrong labels.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, folder, "embeddings").filter(finite(F.col("embedding"))).select(
+        "vec_id", label.alias("label"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return mine_hard_negatives(rows, F.col("vec_id") % 50 == 0)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings nearest to every fiftieth one."""
+    rows = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(rows, rows.filter("vec_id % 50 = 0"))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates each document belongs to, and the one it keeps."""
     return group_near_copies(read_table(spark, folder, "documents"))
