@@ -13,10 +13,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from logrank.plans import files, streams, topic, traffic
+from logrank.plans import files, streams, topic, traffic, usage
 from logrank.session import build_session
+from logrank.sources import kafka
+from logrank.sources.tables import read_table
 
-MODULES = (files, topic, traffic, streams)
+MODULES = (files, topic, traffic, usage, streams)
 
 
 def job_named(name: str):
@@ -47,9 +49,18 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     live.add_argument("--out", required=True)
     live.add_argument("--checkpoint", required=True)
     live.add_argument("--search-url")
-    live.add_argument("--starting-offsets", default="latest")
+    live.add_argument("--starting-offsets", default="latest",
+                      help="where a first run starts: latest, earliest or JSON")
+    live.add_argument("--stored-positions", metavar="FOLDER",
+                      help="start a first run where the consumer group stopped, as the "
+                           "group_offsets table of this folder says")
+    live.add_argument("--group", default=topic.CONSUMER_GROUP)
+    live.add_argument("--partitions", type=int, help="partitions of the topic, for stored positions")
     live.add_argument("--max-offsets-per-trigger", type=int)
-    return parser.parse_args(argv)
+    args = parser.parse_args(argv)
+    if args.command == "live" and args.stored_positions and not args.partitions:
+        parser.error("--stored-positions needs --partitions")
+    return args
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -76,9 +87,14 @@ def main(argv: list[str] | None = None) -> None:
         else:
             files.file_hourly_top_urls(spark, args.folder, console=True, tz=args.tz)
     elif args.command == "live":
+        start = args.starting_offsets
+        if args.stored_positions:
+            stored = read_table(spark, args.stored_positions, "group_offsets")
+            start = kafka.starting_offsets_json(
+                kafka.stored_positions(stored, args.group, args.topic, args.partitions), args.topic)
         query = streams.run_live_job(
             spark, args.servers, args.out, args.checkpoint, args.search_url, args.topic,
-            args.starting_offsets, max_offsets_per_trigger=args.max_offsets_per_trigger,
+            start, max_offsets_per_trigger=args.max_offsets_per_trigger,
         )
         query.awaitTermination()
 

@@ -76,12 +76,14 @@ def resume_positions(records: DataFrame, group_offsets: DataFrame, group: str,
 
 def records_at_or_after(records: DataFrame, start: DataFrame, topic: str) -> DataFrame:
     """Records of ``topic`` at or after each partition's ``start_offset``;
-    partitions without a start row are not read. ``start`` should be fixed
-    (see :func:`fixed`): its size is checked before it is broadcast. Works on
-    a stream too, as a stream-static join."""
+    partitions without a start row were added later and are read from their
+    first record. ``start`` should be fixed (see :func:`fixed`): its size is
+    checked before it is broadcast. Works on a stream too, as a stream-static
+    join."""
     recs = records.where(F.col("topic") == topic)
-    joined = join_small(recs, start, "partition", "inner", MAX_PARTITIONS_TO_BROADCAST)
-    return joined.where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
+    joined = join_small(recs, start, "partition", "left", MAX_PARTITIONS_TO_BROADCAST)
+    reached = F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
+    return joined.where(reached).drop("start_offset")
 
 
 def records_from(records: DataFrame, start: DataFrame, topic: str) -> DataFrame:

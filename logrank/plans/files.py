@@ -182,10 +182,11 @@ def replay_log_files_to_topic(spark: SparkSession, folder: str,
     return records
 
 
-def mock_log_file_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every event's canonical line to a fresh text log folder, replacing
-    its content, and return the folder's lines as read back."""
-    target = os.path.join(new_run_folder(spark, "mock_log_file_write"), "logs")
+def mock_log_file_write(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write every event's canonical line to the text log folder ``target``, replacing
+    its content, and return the folder's lines as read back. Without a target, the
+    folder is a new one."""
+    target = target or os.path.join(new_run_folder(spark, "mock_log_file_write"), "logs")
     write_log_lines(format_access_log(spark, folder), target)
     return spark.read.text(target, lineSep="\n").select(F.col("value").alias("line"))
 

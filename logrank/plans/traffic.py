@@ -19,7 +19,7 @@ from logrank.plans.files import (
     log_lines,
     tumbling_url_counts,
 )
-from logrank.session import new_run_folder
+from logrank.session import new_run_folder, state_root
 
 DAY_MS = 24 * HOUR_MS
 RISING_TOP = 10
@@ -38,9 +38,10 @@ def rising_urls(spark: SparkSession, folder: str) -> DataFrame:
     day before. Hours without any event a day earlier have nothing to compare with.
 
     Each count goes to its own hour and, as the earlier count, to the hour a day
-    later. Dealt out by URL before that, the sums need no second shuffle.
+    later. The counts are needed twice, so they are checkpointed.
     """
-    counts = tumbling_url_counts(spark, folder).repartition("url")
+    state_root(spark)
+    counts = tumbling_url_counts(spark, folder).checkpoint()
     both = F.array(
         F.struct("window_end", F.col("count"), F.lit(0).cast("long").alias("previous_count")),
         F.struct((F.col("window_end") + DAY_MS).alias("window_end"),

@@ -22,6 +22,9 @@ from logrank.functions.parsing import decode_utf8
 # is not lost when a broker fails.
 DEFAULT_PRODUCER_OPTIONS = {"kafka.acks": "all"}
 
+# The offset by which the connector means a partition's end.
+LATEST = -1
+
 
 def consumer_options(servers: str, topic: str, starting_offsets: str = "latest",
                      **extra: str) -> dict[str, str]:
@@ -78,6 +81,18 @@ def starting_offsets_json(positions: DataFrame, topic: str) -> str:
     return json.dumps({topic: offsets})
 
 
+def stored_positions(group_offsets: DataFrame, group: str, topic: str,
+                     partitions: int) -> DataFrame:
+    """``partition, start_offset`` of every partition of ``topic``: the position that
+    ``group`` has stored, or the latest one where it has none."""
+    stored = group_offsets.where((F.col("group_id") == group) & (F.col("topic") == topic)).select(
+        "partition", "committed_offset")
+    every = group_offsets.sparkSession.range(partitions).select(
+        F.col("id").cast("int").alias("partition"))
+    return every.join(stored, "partition", "left").select(
+        "partition", F.coalesce("committed_offset", F.lit(LATEST)).alias("start_offset"))
+
+
 def producer_records(df: DataFrame, topic: str, key: str | None = None,
                      value: str = "value") -> DataFrame:
     """``topic, key, value`` rows as the Kafka sink takes them."""

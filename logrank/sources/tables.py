@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BinaryType,
@@ -74,16 +73,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def _stored_as_one_file(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a single Parquet file, or does not exist yet (its
-    chunks will then land beside it as ``<name>*.parquet`` files)."""
-    try:
-        files = spark.read.schema("_probe INT").parquet(path).inputFiles()
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return True
-    return len(files) == 1 and files[0].rstrip("/").endswith("/" + os.path.basename(path))
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.exists(place) and system.getFileStatus(place).isDirectory()
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
@@ -100,6 +93,6 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(folder, name)
-    if glob is None and not _stored_as_one_file(spark, path):
+    if glob is None and _is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", glob or f"{name}*.parquet").parquet(folder)

@@ -12,32 +12,31 @@ from logrank.operators import parsing
 
 # (line, epoch ms, url, error) for lines made up to probe each parsing rule.
 CASES = [
-    ("127.0.0.1 1595492263309 /k", 1595492263309, "/k", None),
-    ("127.0.0.1 1595492263309 /k extra 200", 1595492263309, "/k", None),
-    ("127.0.0.1 5 /k?x=1#top", 5, "/k?x=1#top", None),
-    ("127.0.0.1 +5 /k", 5, "/k", None),
-    ("127.0.0.1 -1 /k", -1, "/k", None),
+    ("10.9.8.7 1767225600123 /shop/tea", 1767225600123, "/shop/tea", None),
+    ("10.9.8.7 1767225600123 /shop/tea 304 0 \"x y\"", 1767225600123, "/shop/tea", None),
+    ("10.9.8.7 5 /k?x=1#top", 5, "/k?x=1#top", None),
+    ("10.9.8.7 +5 /k", 5, "/k", None),
+    ("10.9.8.7 -1 /k", -1, "/k", None),
     (" 5 /k", 5, "/k", None),
-    ("127.0.0.1 5  /k", 5, "", None),
-    ("127.0.0.1 5 /k\r", 5, "/k\r", None),
-    ("127.0.0.1 5 /k   ", 5, "/k", None),
-    ("127.0.0.1 5 ", 5, None, "missing_field"),
-    ("127.0.0.1 5", 5, None, "missing_field"),
+    ("10.9.8.7 5  /k", 5, "", None),
+    ("10.9.8.7 5 /k\r", 5, "/k\r", None),
+    ("10.9.8.7 5 /k   ", 5, "/k", None),
+    ("10.9.8.7 5 ", 5, None, "missing_field"),
+    ("10.9.8.7 5", 5, None, "missing_field"),
     ("", None, None, "missing_field"),
     (None, None, None, "missing_field"),
-    ("127.0.0.1\t5\t/k", None, None, "missing_field"),
-    ("127.0.0.1  5 /k", None, "5", "bad_timestamp"),
-    ("127.0.0.1 1.5 /k", None, "/k", "bad_timestamp"),
-    ("127.0.0.1 \t5 /k", None, "/k", "bad_timestamp"),
-    ("127.0.0.1 9223372036854775808 /k", None, "/k", "bad_timestamp"),
-    ("127.0.0.1 9223372036854775807 /k", None, "/k", "bad_timestamp"),
-    ("127.0.0.1 253402300799999 /k", 253402300799999, "/k", None),
-    ("127.0.0.1 253402300800000 /k", None, "/k", "bad_timestamp"),
-    ("127.0.0.1 -62135596800000 /k", -62135596800000, "/k", None),
-    ("127.0.0.1 -62135596800001 /k", None, "/k", "bad_timestamp"),
-    ("52.30.46.215 2020-07-15T05:48:42+00:00 /u3d/appsflyer/pushdata", None,
-     "/u3d/appsflyer/pushdata", "bad_timestamp"),
-    ("127.0.0.1 ５ /k", None, "/k", "bad_timestamp"),
+    ("10.9.8.7\t5\t/k", None, None, "missing_field"),
+    ("10.9.8.7  5 /k", None, "5", "bad_timestamp"),
+    ("10.9.8.7 1.5 /k", None, "/k", "bad_timestamp"),
+    ("10.9.8.7 \t5 /k", None, "/k", "bad_timestamp"),
+    ("10.9.8.7 9223372036854775808 /k", None, "/k", "bad_timestamp"),
+    ("10.9.8.7 9223372036854775807 /k", None, "/k", "bad_timestamp"),
+    ("10.9.8.7 253402300799999 /k", 253402300799999, "/k", None),
+    ("10.9.8.7 253402300800000 /k", None, "/k", "bad_timestamp"),
+    ("10.9.8.7 -62135596800000 /k", -62135596800000, "/k", None),
+    ("10.9.8.7 -62135596800001 /k", None, "/k", "bad_timestamp"),
+    ("10.9.8.7 2026-01-01T00:00:00Z /shop", None, "/shop", "bad_timestamp"),
+    ("10.9.8.7 ５ /k", None, "/k", "bad_timestamp"),
 ]
 
 

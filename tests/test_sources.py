@@ -29,6 +29,30 @@ def test_starting_offsets_json(spark):
     assert json.loads(kafka.starting_offsets_json(positions, "t")) == {"t": {"0": 17, "3": 5}}
 
 
+def test_live_job_starts_at_stored_positions(spark, scratch, monkeypatch):
+    """The command line hands the group's positions to the broker source."""
+    from logrank import __main__ as command_line
+
+    rows = [("readers", "t", 1, 70), ("readers", "other", 0, 5), ("others", "t", 0, 9)]
+    spark.createDataFrame(rows, "group_id string, topic string, partition int, committed_offset long"
+                          ).write.parquet(os.path.join(scratch, "group_offsets.parquet"))
+    started = {}
+
+    class Query:
+        def awaitTermination(self):
+            pass
+
+    def run_live_job(session, servers, out, checkpoint, search_url, topic, start, **extra):
+        started.update(topic=topic, start=json.loads(start))
+        return Query()
+
+    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    monkeypatch.setattr(command_line.streams, "run_live_job", run_live_job)
+    command_line.main(["live", "--servers", "b:1", "--out", "o", "--checkpoint", "c", "--topic", "t",
+                       "--group", "readers", "--stored-positions", scratch, "--partitions", "3"])
+    assert started == {"topic": "t", "start": {"t": {"0": -1, "1": 70, "2": -1}}}
+
+
 def test_producer_records_projection(spark, sf_small):
     recs = files.mock_log_publish(spark, sf_small)
     assert recs.columns == ["topic", "key", "value"]
@@ -144,6 +168,14 @@ def test_read_log_files_numbers_lines(spark, scratch):
                    ("a.log", 3, "10.0.0.2 6 /y"), ("b.log", 1, "10.0.0.3 7 /z")]
 
 
+def test_log_folder_is_replaced(spark, sf_small, scratch):
+    target = os.path.join(scratch, "target")
+    write_log_lines(spark.createDataFrame([("stale",)], "line string"), target)
+    lines = [r.line for r in files.mock_log_file_write(spark, sf_small, target).collect()]
+    assert "stale" not in lines
+    assert sorted(lines) == sorted(r.line for r in files.format_access_log(spark, sf_small).collect())
+
+
 def test_written_log_folder_parses_back(spark, sf_small):
     from logrank.operators import parsing
     from logrank.sources.logs import read_log_files

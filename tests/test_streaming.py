@@ -199,7 +199,8 @@ def test_live_job_start_positions(spark, sf_small):
     latest = streams.live_trending_urls(spark, sf_small, console=False,
                                         starting_offsets="latest")
     assert latest.count() == 0
-    committed = streams.topic_stream_from(spark, sf_small, "committed")
+    committed = streams.topic_stream_from(
+        spark, sf_small, streams.new_run_folder(spark, "start-test"), "committed")
     assert committed.isStreaming
     resumed = topic.resume_from_committed_offsets(spark, sf_small).count()
     out = os.path.join(streams.new_run_folder(spark, "start-test"), "out")

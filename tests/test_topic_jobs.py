@@ -87,10 +87,9 @@ def test_late_events_with_many_partitions(spark, sf_small, records):
 
     events = topic.topic_events(spark, sf_small).select(
         "partition", "offset", "broker_time", "event_ms")
-    few = lateness.late_events(events, ["broker_time", "partition", "offset"], 3600000,
-                               partitions=1)
-    many = lateness.late_events(events, ["broker_time", "partition", "offset"], 3600000,
-                                partitions=37)
+    order = ["broker_time", "partition", "offset"]
+    few = lateness.late_events(events.repartition(1), order, 3600000)
+    many = lateness.late_events(events.repartition(37), order, 3600000)
     assert sorted(few.collect()) == sorted(many.collect())
 
 
@@ -124,12 +123,31 @@ def test_heavy_hitters_small_summaries(spark):
 def test_late_events_do_not_depend_on_later_steps(spark):
     from logrank.operators import lateness
 
-    events = spark.range(100).selectExpr("id AS arrived", "(100 - id) * 3600000 AS event_ms")
-    late = lateness.late_events(events, ["arrived"], 3600000, partitions=10)
+    events = spark.range(0, 100, 1, 10).selectExpr("id AS arrived", "(100 - id) * 3600000 AS event_ms")
+    late = lateness.late_events(events, ["arrived"], 3600000)
     assert late.count() == late.coalesce(1).count() == late.repartition(3).count() == 98
     assert late.union(late).coalesce(2).count() == 196
 
 
+def test_running_maximum_across_seconds_and_hours(spark):
+    """Arrivals over three days, some in the same second, checked row by row."""
+    from logrank.operators import lateness
+
+    rng = np.random.default_rng(4)
+    arrived = np.sort(rng.choice(np.concatenate([rng.integers(0, 3 * 86400000, 300),
+                                                 86400000 + rng.integers(0, 3000, 300)]), 600,
+                                 replace=False))
+    times = arrived - rng.integers(0, 5 * 3600000, 600)
+    events = spark.createDataFrame(pd.DataFrame({"arrived": arrived, "n": range(600), "event_ms": times,
+                                                 "fine": rng.random(600) < 0.8}))
+    marked = lateness.watermark_before(events, ["arrived", "n"], accepted="fine").toPandas()
+    rows = events.toPandas().query("fine").sort_values(["arrived", "n"])
+    expected = rows.event_ms.cummax().shift(1) - 5000
+    got = marked.set_index("n").watermark_ms.loc[rows.n]
+    assert got.isna().tolist() == [True] + [False] * (len(rows) - 1)
+    assert got.iloc[1:].astype("int64").tolist() == expected.iloc[1:].astype("int64").tolist()
+
+
 def test_late_events_per_hour(spark, sf_small):
     late = topic.late_events_hourly(spark, sf_small).toPandas()
     late["behind"] = late.watermark_ms - late.window_end
