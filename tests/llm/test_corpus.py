@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import re
@@ -93,13 +94,13 @@ def test_stages_remove_rows_not_ids(spark, scratch):
         [(5, other), (None, long)], key=repr)
 
 
-@pytest.mark.parametrize("one_task_edges", [0, 1000])
-def test_components_of_a_long_chain(spark, one_task_edges):
+@pytest.mark.parametrize("edges_per_task", [30, 1000])
+def test_components_of_a_long_chain(spark, edges_per_task):
     edges = spark.createDataFrame([(k, k - 1) for k in range(1, 200)] + [
         (900, 901), (901, 900), (5, 5)], "a long, b long")
-    found = {r.node: r.component for r in connected_components(edges, one_task_edges).collect()}
+    found = {r.node: r.component for r in connected_components(edges, edges_per_task).collect()}
     assert found == {k: 0 for k in range(200)} | {900: 900, 901: 900}
-    assert connected_components(edges.limit(0), one_task_edges).count() == 0
+    assert connected_components(edges.limit(0), edges_per_task).count() == 0
 
 
 def test_benchmark_passages(spark):
@@ -302,3 +303,57 @@ def test_references_inside_arrays(spark):
                                         "type: string, required: boolean>>")
     rows = tool_calls.link_tool_calls(calls, results, schemas).collect()
     assert {r.call_id: r.depth for r in rows} == {"c0": 2, "c1": 0, "c2": 1}
+
+
+def plain_depths(needs: dict[int, set[int]]) -> dict[int, int | None]:
+    """The longest chain behind each node, by removing what needs nothing any more."""
+    depths: dict[int, int | None] = {}
+    while ready := [n for n in needs if n not in depths and needs[n] <= depths.keys()]:
+        depths.update({n: max((depths[m] + 1 for m in needs[n]), default=0) for n in ready})
+    return {n: depths.get(n) for n in needs}
+
+
+def test_chains_of_references(spark, monkeypatch):
+    """Random references, a long chain and a cycle with a tail; few rounds for all of them."""
+    draw = random.Random(12)
+    needs = {n: set(draw.sample(range(n), draw.randint(0, min(n, 2)))) for n in range(60)}
+    needs |= {n: {n - 1} if n > 100 else set() for n in range(100, 400)}
+    needs |= {500: {502}, 501: {500}, 502: {501}, 503: {500, 3}, 504: {503}}
+    waits = spark.createDataFrame([(n, m) for n in needs for m in needs[n]], "node long, needs long")
+    rounds = []
+    checkpoint = type(waits).checkpoint
+    monkeypatch.setattr(type(waits), "checkpoint", lambda df: rounds.append(1) or checkpoint(df))
+    found = {r.node: r.depth for r in tool_calls._depths(waits, len(needs)).collect()}
+    assert {n: found.get(n, 0) for n in needs} == plain_depths(needs)
+    assert len(rounds) < 20
+
+
+def test_repeated_identifiers(spark):
+    # Made-up calls: each turn numbers its calls anew, and turn 3 has two different ones.
+    calls = [(1, "c0", 1, "a", '{"x": 1}'), (1, "c0", 3, "a", '{"x": "$c0"}'), (1, "c0", 3, "b", "{}"),
+             (1, "c0", 5, "a", '{"x": "$c1"}'), (1, "c1", 5, "a", '{"x": "$c0"}'),
+             (1, "c0", 7, "a", '{"x": 1}'), (1, "c0", 7, "a", '{"x": 1}')]
+    results = [(1, "c0", 2, "one"), (1, "c0", 4, "two"), (1, "c0", 4, "zwei"), (1, "c0", 6, "three"),
+               (1, "c0", 6, "unused"), (1, "c1", 2, "too early")]
+    rows = tool_calls.link_tool_calls(
+        spark.createDataFrame(calls, "conv_id long, call_id string, turn long, name string, "
+                                     "arguments string"),
+        spark.createDataFrame(results, "conv_id long, call_id string, turn long, content string"),
+        spark.createDataFrame([], "name string, params array<struct<name: string, type: string, "
+                                  "required: boolean>>")).collect()
+    found = sorted((r.turn, r.call_id, json.loads(r.message)["call"]["name"], r.occurrence, r.depth,
+                    json.loads(r.message).get("result")) for r in rows)
+    assert found == [(1, "c0", "a", 1, 0, "one"), (3, "c0", "a", 2, 1, "two"),
+                     (3, "c0", "b", 2, 0, "zwei"), (5, "c0", "a", 3, None, "three"),
+                     (5, "c1", "a", 1, None, None), (7, "c0", "a", 4, 0, None)]
+
+
+def test_tool_calls_of_empty_tables_and_long_arguments(spark):
+    calls = spark.createDataFrame([(1, "c", 1, "t", json.dumps({"text": "x" * 300_000}))],
+                                  "conv_id long, call_id string, turn long, name string, arguments string")
+    results = spark.createDataFrame([], "conv_id long, call_id string, turn long, content string")
+    schemas = spark.createDataFrame([], "name string, params array<struct<name: string, type: string, "
+                                        "required: boolean>>")
+    row, = tool_calls.link_tool_calls(calls, results, schemas).collect()
+    assert len(row.message) > 300_000 and row.errors == ["unknown_tool", "no_result"]
+    assert tool_calls.link_tool_calls(calls.limit(0), results, schemas).count() == 0
