@@ -5,13 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from logrank.operators.joins import row_count_at_most
-
-# Up to this many edges are joined up in one task, which saves the shuffles.
-ONE_TASK_EDGES = 100_000
+EDGES_PER_TASK = 100_000
 
 
 def _point_to_least(edges: DataFrame, to_larger: bool) -> DataFrame:
@@ -31,8 +28,8 @@ def _point_to_least(edges: DataFrame, to_larger: bool) -> DataFrame:
     return links.filter("a != b").distinct()
 
 
-def _join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The components of the edges of one task, each node led to a smaller one or itself."""
+def _forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links every node in the edges of one task to the least node it is connected to there."""
     above: dict[int, int] = {}
 
     def least(node: int) -> int:
@@ -46,30 +43,31 @@ def _join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             above.setdefault(b, b)
             low, high = sorted((least(a), least(b)))
             above[high] = low
-    yield pd.DataFrame({"node": list(above), "component": [least(node) for node in above]},
-                       dtype="int64")
+    links = [(node, least(node)) for node in above if above[node] != node]
+    yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def connected_components(edges: DataFrame, one_task_edges: int = ONE_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """The component of every node of ``edges`` (``a``, ``b``), as ``node``, ``component``.
 
-    A component is named by its smallest node. Up to ``one_task_edges`` distinct
-    edges are joined up in one task. In larger graphs the nodes of each component
-    are drawn to their least neighbour, alternately from above and below, until
-    all point straight at the smallest. That takes few rounds even for long
-    chains, and no task ever holds a component.
+    A component is named by its smallest node. First every task joins up the edges
+    it has, about ``edges_per_task``. Then the nodes of each component are drawn to
+    their least neighbour, alternately from above and below, until all point
+    straight at the smallest. That takes few rounds even for long chains, and no
+    task ever holds a component.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter(
         "a != b").distinct().checkpoint()
-    if row_count_at_most(edges, one_task_edges):
-        return edges.coalesce(1).mapInPandas(_join_up, "node long, component long").checkpoint()
-    state = None
-    while True:
+    tasks = edges.count() // edges_per_task + 1
+    edges = edges.coalesce(tasks).mapInPandas(_forest, "a long, b long").checkpoint()
+
+    def state() -> Row:
+        return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+    now, before = state(), None
+    while now != before:
         both = edges.union(edges.select("b", "a"))
-        edges = _point_to_least(_point_to_least(both, True), False).checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
+        edges = _point_to_least(_point_to_least(both, True), False).coalesce(tasks).checkpoint()
+        now, before = state(), now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())

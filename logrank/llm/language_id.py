@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from logrank.llm.parts import in_parts
 from logrank.llm.sampling import sample_per_class
 
 UNKNOWN = "und"
@@ -196,7 +197,7 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sample = sample_per_class(labelled, "lang", "id", docs_per_language).checkpoint()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             for lang, texts in batch.groupby("lang")["text"]:
                 keys, n = np.unique(np.concatenate([grams(letters(t)) for t in texts]),
                                     return_counts=True)
@@ -210,7 +211,7 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
     model = fit_counts(list(table.columns), table.index.to_numpy(np.uint64), table.to_numpy(float))
 
     def surprise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             entropy, n_letters = model.entropies(list(batch["text"]))
             yield pd.DataFrame({"lang": batch["lang"], "entropy": entropy.min(axis=1)})[
                 n_letters >= MIN_LETTERS]
@@ -230,7 +231,8 @@ def identify_language(text: Column, model: LanguageModel, session) -> Column:
     shared = session.sparkContext.broadcast(model)
 
     @pandas_udf("lang_pred string, score double, rejected boolean")
-    def identify(texts: pd.Series) -> pd.DataFrame:
-        return shared.value.predict(list(texts))
+    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in in_parts(batches):
+            yield shared.value.predict(list(texts))
 
     return identify(F.coalesce(text, F.lit("")))

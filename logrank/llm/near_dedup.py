@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logrank.llm.components import connected_components
+from logrank.llm.parts import in_parts
 from logrank.operators.joins import join_small
 from logrank.session import state_root
 
@@ -79,7 +80,7 @@ def half_keys(hashes: np.ndarray) -> np.ndarray:
 
 def _signatures(words: int):
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for doc_id, text in zip(batch["id"], batch["text"]):
                 found = shingles(text, words)
@@ -91,11 +92,9 @@ def _signatures(words: int):
 
 def _sets(words: int):
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
-                yield pd.DataFrame({"node": part["node"], "items": [
-                    shingles(text, words).view(np.int64) for text in part["text"]]})
+        for part in in_parts(batches):
+            yield pd.DataFrame({"node": part["node"], "items": [
+                shingles(text, words).view(np.int64) for text in part["text"]]})
     return gather
 
 

@@ -14,7 +14,9 @@ whole blocks at once.
 
 from __future__ import annotations
 
+import string
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,8 +26,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from logrank.llm.files import locate, new_file, one_per_task
+from logrank.llm.parts import in_parts
 from logrank.llm.word_cache import WordCache
 from logrank.session import state_root
 
@@ -33,6 +37,8 @@ BLOCK_IDS = 1 << 16  # a multiple of 8, so that every block ends on a byte
 TRAILER = struct.Struct("<QQQI4s")
 MAGIC = b"TPK1"
 READ_IDS = 1 << 21  # ids unpacked at once when a whole file is read
+LATIN_END = 0x250  # first code point after the Latin letters
+MARKS = string.punctuation.translate({ord("'"): None, ord("<"): None})
 
 
 def bits_for(vocabulary: int) -> int:
@@ -145,18 +151,35 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.size = self.tokenizer.get_vocab_size()
         self.cache = WordCache(self._encode_word)
+        # How the vocabulary writes the letters that words may be merged from directly.
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {code: spell(chr(code))[0][0] for code in range(LATIN_END)
+                        if chr(code).isalpha() and self._is_plain(chr(code), spell(chr(code))[0][0])}
+
+    def _merge(self, spelt: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(spelt)]
+
+    def _is_plain(self, letter: str, spelt: str) -> bool:
+        """Whether the tokenizer takes a letter as it is, also inside a word."""
+        return all(self._merge(a + spelt + b) == self.tokenizer.encode(
+            a + letter + b, add_special_tokens=False).ids for a, b in (("", ""), ("a", "n")))
 
     def _encode_word(self, word: str) -> bytes:
         if not word:
             return b""
-        if "<" not in word:  # no special token
-            # Words that differ in ASCII case, or by a mark at the end, share their work.
-            if word.isascii() and not word.islower() and word != word.lower():
-                return self.cache[word.lower()]
-            if word[-1] in ",." and word[-2:-1].isalpha():
-                return self.cache[word[:-1]] + self.cache[word[-1]]
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        # Merging alone takes a third of the time of the whole tokenizer.
+        if word.isascii() and word.isalpha() and word.islower():
+            return array("I", self._merge(word)).tobytes()
+        if self.letters.keys() >= set(map(ord, word)):
+            return array("I", self._merge(word.translate(self.letters))).tobytes()
+        # Words that differ in case, or by marks at the end, share their work.
+        lower = word.lower()
+        if lower != word and self.letters.keys() >= set(map(ord, lower)):
+            return self.cache[lower]
+        head = word.rstrip(MARKS)
+        if head != word and head[-1:].isalpha() and "<" not in head:  # no special token
+            return self.cache[head] + self.cache[word[len(head):]]
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian 32-bit integers."""
@@ -185,7 +208,7 @@ def write_packed(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer, writer, ids = _tokenizer(tokenizer_file), None, []
-        for batch in batches:
+        for batch in in_parts(batches):
             if writer is None:
                 writer = PackedWriter(folder, bits_for(max(tokenizer.size, end_id + 1)))
             for doc_id, text in zip(batch["id"], batch["text"]):

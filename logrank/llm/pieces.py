@@ -11,6 +11,7 @@ from it backwards.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -22,11 +23,12 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BinaryType, StringType
 from sentencepiece import SentencePieceProcessor
 
+from logrank.llm.parts import in_parts
 from logrank.llm.word_cache import WordCache
 
 SPACE = "▁"  # how the vocabulary writes a space
 
-MAX_WORDS, MAX_PAIRS = 250_000, 200_000  # words and compatibility tests kept in memory
+MAX_WORDS, MAX_PAIRS = 125_000, 200_000  # words and compatibility tests kept in memory
 
 
 class PrefixTableEncoder:
@@ -153,8 +155,9 @@ def encode_pieces(text: Column, model_file: str) -> Column:
     """
 
     @pandas_udf(BinaryType())
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(_encoder(model_file).encode)
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in in_parts(batches):
+            yield texts.map(_encoder(model_file).encode)
 
     return encode(F.coalesce(text, F.lit("")))
 
@@ -163,9 +166,10 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
     """The text of binary token ids; null ids give an empty text."""
 
     @pandas_udf(StringType())
-    def decode(batch: pd.Series) -> pd.Series:
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = _decoder(model_file)
-        return batch.map(lambda ids: model.decode(np.frombuffer(ids, "<u4").tolist()))
+        for batch in in_parts(batches):
+            yield batch.map(lambda ids: model.decode(np.frombuffer(ids, "<u4").tolist()))
 
     return decode(F.coalesce(ids, F.lit(b"")))
 
@@ -177,11 +181,12 @@ def encode_and_decode(text: Column, model_file: str) -> Column:
     """
 
     @pandas_udf("piece_ids binary, decoded string")
-    def both(texts: pd.Series) -> pd.DataFrame:
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encode, model = _encoder(model_file).encode, _decoder(model_file)
-        ids = [encode(text) for text in texts]
-        decoded = [model.decode(np.frombuffer(found, "<u4").tolist()) for found in ids]
-        return pd.DataFrame({"piece_ids": ids, "decoded": decoded})
+        for texts in in_parts(batches):
+            ids = [encode(text) for text in texts]
+            decoded = [model.decode(np.frombuffer(found, "<u4").tolist()) for found in ids]
+            yield pd.DataFrame({"piece_ids": ids, "decoded": decoded})
 
     return both(F.coalesce(text, F.lit("")))
 
