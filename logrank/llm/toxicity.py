@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from logrank.llm.parts import in_parts
 from logrank.llm.sampling import sample_per_class
 
 # Terms that can stand for each other in a sentence.
@@ -40,7 +42,9 @@ TEXTS_PER_CLASS = 3_000  # training texts of each label, about
 MIN_TEXTS = 3  # training texts a word must occur in
 WORDS = 20_000  # words with weights, the most telling first
 STEM_LETTERS = (4, 5)
-STEPS, RATE, SHRINK, SWAP = 400, 0.05, 2e-5, 1.0
+STEPS, RATE, SHRINK, SWAP = 400, 0.05, 1e-3, 1.0
+FOLDS = 3  # parts of the training texts, each scored by a model of the others
+FALSE_ALARMS = 0.03  # share of the other training texts that may be called toxic
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -60,10 +64,13 @@ class ToxicityModel:
     weights: dict[str, float]
     bias: float
 
+    def total(self, text: str | None) -> float:
+        """The text's score before it is brought between 0 and 1."""
+        return self.bias + sum(self.weights[w] for w in features(text) & self.weights.keys())
+
     def score(self, text: str | None) -> float:
-        """Probability that the text is toxic."""
-        total = self.bias + sum(self.weights[w] for w in features(text) & self.weights.keys())
-        return 1 / (1 + math.exp(-max(-50.0, min(50.0, total))))
+        """How likely the text is toxic; 0.5 and more means that it is."""
+        return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.total(text)))))
 
 
 def fit_toxicity(texts: list[str], toxic: np.ndarray, swap: float = SWAP) -> ToxicityModel:
@@ -102,6 +109,27 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, swap: float = SWAP) -> Tox
                          float(bias))
 
 
+def tune_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
+    """A model whose score of 0.5 parts the labels best on texts it was not fitted to.
+
+    Every text is scored by a model of the other parts. The bias is set where most
+    toxic texts are caught with few false alarms.
+    """
+    model, bad, part = fit_toxicity(texts, toxic), toxic == 1, np.arange(len(texts)) % FOLDS
+    if bad.sum() < FOLDS or (~bad).sum() < FOLDS:
+        return model
+    sums = np.empty(len(texts))
+    for k in range(FOLDS):
+        others = fit_toxicity([t for t, p in zip(texts, part) if p != k], toxic[part != k])
+        sums[part == k] = [others.total(t) for t, p in zip(texts, part) if p == k]
+    order = np.argsort(-sums, kind="stable")
+    caught = np.cumsum(bad[order]) / bad.sum()
+    alarms = np.cumsum(~bad[order]) / (~bad).sum()
+    cut = int(np.argmax(np.where(alarms <= FALSE_ALARMS, caught - alarms, -1)))
+    after = order[min(cut + 1, len(order) - 1)]
+    return ToxicityModel(model.weights, model.bias - float(sums[order[cut]] + sums[after]) / 2)
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "toxic",
                    texts_per_class: int = TEXTS_PER_CLASS) -> ToxicityModel:
@@ -115,7 +143,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     picked = F.broadcast(sample_per_class(marked, "toxic", "id", texts_per_class))
     sample = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
               .join(picked, "id").toPandas().sort_values(["id", "text"]))
-    return fit_toxicity(list(sample["text"]), sample["toxic"].to_numpy(float))
+    return tune_toxicity(list(sample["text"]), sample["toxic"].to_numpy(float))
 
 
 def toxicity_score(text: Column, model: ToxicityModel, session) -> Column:
@@ -123,7 +151,8 @@ def toxicity_score(text: Column, model: ToxicityModel, session) -> Column:
     shared = session.sparkContext.broadcast(model)
 
     @pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return texts.map(shared.value.score).astype(float)
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in in_parts(batches):
+            yield texts.map(shared.value.score).astype(float)
 
     return score(F.coalesce(text, F.lit("")))
