@@ -58,16 +58,19 @@ class CharTagger:
         return both @ self.weights["out"] + self.weights["bias"]
 
     def decode(self, windows: np.ndarray) -> np.ndarray:
-        """The best tag sequence of each window (a row each), by Viterbi's algorithm."""
-        scores, step = self.scores(windows.T), self.weights["step"]
-        best, back = scores[0], np.empty(scores.shape, np.int8)
+        """The best tag sequence of each window (a row each)."""
+        return self.best_tags(self.scores(windows.T))
+
+    def best_tags(self, scores: np.ndarray) -> np.ndarray:
+        """The best sequence for ``scores`` (over time, then sequence), by Viterbi's algorithm."""
+        step, best, back = self.weights["step"], scores[0], np.empty(scores.shape, np.int8)
         for t in range(1, len(scores)):
             ways = best[:, :, None] + step
             back[t] = ways.argmax(axis=1)
             best = ways.max(axis=1) + scores[t]
-        tags = np.empty(windows.shape, np.int8)
+        tags = np.empty(scores.shape[1::-1], np.int8)
         tags[:, -1] = best.argmax(axis=1)
-        rows = np.arange(len(windows))
+        rows = np.arange(len(tags))
         for t in range(len(scores) - 1, 0, -1):
             tags[:, t - 1] = back[t][rows, tags[:, t]]
         return tags
@@ -112,7 +115,7 @@ class CharTagger:
             slopes["in" + side], slopes["re" + side] = into, over
         return slopes
 
-    def fit(self, windows: np.ndarray, tags: np.ndarray, epochs: int = 6, batch: int = 64,
+    def fit(self, windows: np.ndarray, tags: np.ndarray, epochs: int = 10, batch: int = 64,
             rate: float = 0.01, seed: int = 1) -> None:
         """Trains on labelled windows with Adam."""
         order, step = np.random.default_rng(seed), 0

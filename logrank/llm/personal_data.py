@@ -2,8 +2,9 @@
 
 Patterns find the standard forms. A character tagger, trained on the spans
 they label and on rewritten forms of them, adds what they miss. It reads
-overlapping windows over the whole text, and each character takes its tag
-from the window in whose middle it lies, so spans join up across windows.
+overlapping windows over the whole text. Where they overlap their scores are
+averaged, and one decoding runs over each stretch of windows that touch, so a
+span is never cut at a window's edge.
 
 Every kind has a digit or an @ sign. A window without either can hold no part
 of a span and is tagged as plain text without running the network.
@@ -21,14 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from logrank.llm.char_tagger import PAD, CharTagger
+from logrank.llm.parts import in_parts
+from logrank.session import state_root
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, MIDDLE = 96, 48  # characters read, and those of them that are tagged
 EDGE = (WINDOW - MIDDLE) // 2
 DECODED_WINDOWS = 2048  # windows decoded at once
 
+REWRITTEN = 0.4  # share of the training spans that take another form
+
 SAMPLED_DOCS = 20_000  # documents searched for training examples, about
-TRAINING_WINDOWS = 1_500
+TRAINING_WINDOWS = 4_000
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -94,11 +99,12 @@ def plausible(text: str, start: int, end: int, kind: str) -> bool:
     if text[start - 1:start].isalnum() or text[end:end + 1].isalnum():
         return False  # part of a longer token
     if kind == "email":
-        return bool(re.fullmatch(r"[^\s@]+@[^\s@]+\.[^\s@]+", span))
+        return bool(re.fullmatch(r"[^\s@]+ ?@ ?[^\s@]+\.[^\s@]+", span))
     if any(c.isalpha() for c in span):
         return False
     if kind == "ip":
-        return span.count(".") == 3 and bool(IP.fullmatch(span)) and small_parts(span)
+        address = span.replace(" ", "")
+        return bool(IP.fullmatch(address)) and small_parts(address)
     if kind == "card":
         return 13 <= len(digits) <= 19 and luhn(digits)
     return 9 <= len(digits) <= 15 and len(digits) < len(span)  # grouped like a phone number
@@ -126,29 +132,60 @@ def windows_of(text: str) -> tuple[np.ndarray, np.ndarray]:
     return padded[numbers[:, None] * MIDDLE + np.arange(WINDOW)], numbers
 
 
+def stretches(numbers: np.ndarray) -> list[tuple[int, int]]:
+    """First and last-but-one place of each run of consecutive window numbers."""
+    cuts = np.flatnonzero(np.diff(numbers) > 1) + 1
+    return list(zip([0, *cuts.tolist()], [*cuts.tolist(), len(numbers)])) if len(numbers) else []
+
+
+def joined_tags(scores: np.ndarray, runs: list[tuple[int, int]], tagger: CharTagger) -> list[np.ndarray]:
+    """The tags of every run of windows (a place in ``scores`` each), decoded as one sequence.
+
+    Runs of similar length are decoded together, the shorter ones padded at the end.
+    """
+    sizes = np.array([1 << (end - start - 1).bit_length() for start, end in runs], np.int64)
+    found: list[np.ndarray] = [np.empty(0)] * len(runs)
+    for size in np.unique(sizes):
+        places = np.flatnonzero(sizes == size)
+        at_once = max(1, DECODED_WINDOWS // int(size))
+        for at in range(0, len(places), at_once):
+            part = places[at:at + at_once]
+            total = np.zeros((size * MIDDLE + 2 * EDGE, len(part), tagger.tags), np.float32)
+            seen = np.zeros(total.shape[:2], np.float32)
+            for k, place in enumerate(part):
+                for window, row in enumerate(range(*runs[place])):
+                    total[window * MIDDLE:window * MIDDLE + WINDOW, k] += scores[row]
+                    seen[window * MIDDLE:window * MIDDLE + WINDOW, k] += 1
+            tags = tagger.best_tags(total / np.maximum(seen, 1)[:, :, None])
+            for k, place in enumerate(part):
+                found[place] = tags[k, :int(seen[:, k].astype(bool).sum())]
+    return found
+
+
 def tagged_spans(texts: list[str], tagger: CharTagger) -> list[list[Span]]:
-    """Spans the tagger finds in each text, joined across windows."""
+    """Spans the tagger finds in each text."""
     parts = [windows_of(text) for text in texts]
     rows = np.concatenate([windows for windows, _ in parts]) if parts else np.empty((0, WINDOW))
-    tags = [tagger.decode(rows[at:at + DECODED_WINDOWS])[:, EDGE:EDGE + MIDDLE]
-            for at in range(0, len(rows), DECODED_WINDOWS)]
-    tags = np.concatenate(tags) if tags else np.empty((0, MIDDLE), np.int8)
-    found, at = [], 0
-    for text, (_, numbers) in zip(texts, parts):
-        spans: list[Span] = []
-        if len(numbers):
-            whole = np.zeros((numbers[-1] + 2, MIDDLE), np.int8)
-            whole[numbers] = tags[at:at + len(numbers)]
-            at += len(numbers)
-            flat = whole.ravel()
-            edges = np.flatnonzero(np.diff(flat, prepend=0)).tolist()
-            for start, end in zip(edges, edges[1:]):
-                if flat[start] and start < len(text):
-                    end = min(end, len(text))
-                    inner = text[start:end].strip(" \n\t,;:.")
-                    start += text[start:end].find(inner) if inner else 0
-                    spans.append((start, start + len(inner), KINDS[flat[start] - 1]))
-        found.append(spans)
+    if not len(rows):
+        return [[] for _ in texts]
+    scores = np.concatenate([tagger.scores(rows[at:at + DECODED_WINDOWS].T).transpose(1, 0, 2)
+                             for at in range(0, len(rows), DECODED_WINDOWS)])
+    runs, owners, at = [], [], 0
+    for k, (_, numbers) in enumerate(parts):
+        for start, end in stretches(numbers):
+            runs.append((at + start, at + end))
+            owners.append((k, int(numbers[start]) * MIDDLE - EDGE))
+        at += len(numbers)
+    found: list[list[Span]] = [[] for _ in texts]
+    for (k, begin), tags in zip(owners, joined_tags(scores, runs, tagger)):
+        text = texts[k]
+        edges = np.flatnonzero(np.diff(tags, prepend=0, append=0)).tolist()
+        for start, end in zip(edges, edges[1:]):
+            low, high = max(0, begin + start), min(begin + end, len(text))
+            if tags[start] and low < high:
+                inner = text[low:high].strip(" \n\t,;:.")
+                low += text[low:high].find(inner) if inner else 0
+                found[k].append((low, low + len(inner), KINDS[tags[start] - 1]))
     return found
 
 
@@ -165,23 +202,37 @@ def all_spans(texts: list[str], tagger: CharTagger | None) -> list[tuple[list[Sp
     return result
 
 
-def training_windows(snippets: list[str], seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
+def rewritten(span: str, kind: str) -> str:
+    """The same datum in a form that the patterns do not know."""
+    if kind == "phone":  # without its country code
+        return re.sub(r"^\+[0-9]{1,3}[ .-]+", "", span)
+    if kind == "card":  # grouped by dots
+        digits = digits_of(span)
+        return ".".join(digits[k:k + 4] for k in range(0, len(digits), 4))
+    return span.replace("@", " @ ") if kind == "email" else span.replace(".", " . ")
+
+
+def training_windows(snippets: list[str], seed: int = 1,
+                     share: float = REWRITTEN) -> tuple[np.ndarray, np.ndarray]:
     """Windows and tags from short texts, labelled by the standard forms.
 
-    A third of the phone numbers lose their country code, to teach the tagger
-    forms that the patterns do not know.
+    A ``share`` of the spans is rewritten, to teach the tagger forms that the patterns
+    do not know.
     """
     draw, windows, tags = np.random.default_rng(seed), [], []
     for text in snippets:
-        labels = np.zeros(len(text), np.int8)
-        for start, end, kind in standard_spans(text):
-            labels[start:end] = KINDS.index(kind) + 1
-        for start, end, kind in standard_spans(text):
-            national = re.match(r"\+[0-9]{1,3}[ .-]+", text[start:end])
-            if kind == "phone" and national and draw.random() < 1 / 3:
-                cut = start + national.end()
-                text, labels = text[:start] + text[cut:], np.delete(labels, range(start, cut))
-                break
+        parts, marks, at = [], [], 0
+        for start, end, kind in sorted(standard_spans(text)):
+            if start < at:  # inside a span of another kind
+                continue
+            span = text[start:end]
+            if draw.random() < share:
+                span = rewritten(span, kind)
+            parts += [text[at:start], span]
+            marks += [np.zeros(start - at, np.int8), np.full(len(span), KINDS.index(kind) + 1, np.int8)]
+            at = end
+        labels = np.concatenate([*marks, np.zeros(len(text) - at, np.int8)])
+        text = "".join([*parts, text[at:]])
         rows, numbers = windows_of(text)
         padded = np.zeros(-(-len(text) // MIDDLE) * MIDDLE + 2 * EDGE, np.int8)
         padded[EDGE:EDGE + len(text)] = labels
@@ -197,6 +248,7 @@ def train_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  max_windows: int = TRAINING_WINDOWS) -> CharTagger | None:
     """Trains the tagger on at most ``max_windows`` windows from about ``sampled_docs``
     documents. None when they hold no digit or @ sign."""
+    state_root(docs.sparkSession)
     share = sampled_docs / max(1, docs.count())
     place = F.pmod(F.xxhash64(F.lit("tagger"), F.col(id_col)), F.lit(1_000_000)) / 1_000_000
 
@@ -210,12 +262,19 @@ def train_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                         start = text.rfind(" ", 0, max(0, m.start() - EDGE)) + 1
                         done = max(start, m.start() - WINDOW) + 2 * WINDOW
                         pieces.append(text[done - 2 * WINDOW:done])
-            yield pd.DataFrame({"piece": pieces}, dtype=str)
+            yield pd.DataFrame({"piece": pieces, "marked": [bool(standard_spans(p)) for p in pieces]
+                                }).astype({"piece": str, "marked": bool})
+
+    pieces = (docs.filter((place < share) & F.col(text_col).rlike("[0-9@]"))
+              .select(F.col(text_col).alias("text"))
+              .mapInPandas(surroundings, "piece string, marked boolean").distinct().checkpoint())
+
+    def some(marked: bool) -> list[str]:
+        rows = pieces.filter(F.col("marked") == marked).orderBy(F.xxhash64("piece"), "piece")
+        return [row.piece for row in rows.limit(max_windows // 4).collect()]
 
-    snippets = (docs.filter((place < share) & F.col(text_col).rlike("[0-9@]"))
-                .select(F.col(text_col).alias("text")).mapInPandas(surroundings, "piece string")
-                .distinct().orderBy(F.xxhash64("piece"), "piece").limit(max_windows).toPandas())
-    windows, tags = training_windows(list(snippets["piece"]))
+    # Most digits belong to no span, so both sorts of surroundings are taken alike.
+    windows, tags = training_windows(some(True) * 2 + some(False))
     if not len(windows):
         return None
     tagger = CharTagger(len(KINDS) + 1)
@@ -230,15 +289,13 @@ def find_personal_data(text: Column, tagger: CharTagger | None, session) -> Colu
     spans = "array<struct<start: int, end: int, kind: string>>"
 
     @pandas_udf(f"standard {spans}, added {spans}")
-    def find(texts: pd.Series) -> pd.DataFrame:
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         def named(found: list[Span]) -> list[dict]:
             return [dict(zip(("start", "end", "kind"), span)) for span in found]
 
-        rows: list[tuple] = []
-        texts = list(texts)
-        for at in range(0, len(texts), 500):
-            rows += [(named(known), named(more))
-                     for known, more in all_spans(texts[at:at + 500], shared.value)]
-        return pd.DataFrame(rows, columns=["standard", "added"])
+        for texts in in_parts(batches):
+            yield pd.DataFrame([(named(known), named(more))
+                                for known, more in all_spans(list(texts), shared.value)],
+                               columns=["standard", "added"])
 
     return find(F.coalesce(text, F.lit("")))

@@ -357,3 +357,59 @@ def test_tool_calls_of_empty_tables_and_long_arguments(spark):
     row, = tool_calls.link_tool_calls(calls, results, schemas).collect()
     assert len(row.message) > 300_000 and row.errors == ["unknown_tool", "no_result"]
     assert tool_calls.link_tool_calls(calls.limit(0), results, schemas).count() == 0
+
+
+def invented_posts(draw: random.Random, count: int) -> list[str]:
+    """Texts with invented addresses and numbers, and digits that are neither."""
+    def datum() -> str:
+        number = "".join(draw.choices("0123456789", k=15))
+        check = next(d for d in "0123456789" if personal_data.luhn(number + d))
+        card = number + check
+        return draw.choice([
+            f"{draw.choice(WORDS)}.{draw.choice(WORDS)}@mail{draw.randint(1, 99)}.example.org",
+            ".".join(str(draw.randint(1, 255)) for _ in range(4)),
+            " ".join(card[k:k + 4] for k in (0, 4, 8, 12)),
+            f"+1 ({draw.randint(200, 999)}) 555-{draw.randint(1000, 9999)}",
+            f"v{draw.randint(1, 9)}.{draw.randint(0, 9)} of {draw.randint(1900, 2030)}"])
+    return [" ".join([*draw.choices(["some", "plain", "words", "here"], k=draw.randint(3, 40)), datum(),
+                      *draw.choices(["and", "more", "text"], k=20)]) for _ in range(count)]
+
+
+def test_trained_tagger_finds_other_forms(spark):
+    """On texts it has not seen, in windows whose edges cut the spans."""
+    draw = random.Random(13)
+    tagger = personal_data.train_tagger(frame(spark, invented_posts(draw, 1500) + ODD))
+    found = wanted = 0
+    for text in invented_posts(draw, 300):
+        for start, end, kind in personal_data.standard_spans(text):
+            other = personal_data.rewritten(text[start:end], kind)
+            changed = text[:start] + other + text[end:]
+            if other != text[start:end] and not personal_data.standard_spans(changed):
+                wanted += 1
+                found += personal_data.all_spans([changed], tagger)[0][1] == [
+                    (start, start + len(other), kind)]
+    assert wanted > 100 and found > 0.9 * wanted
+    texts = frame(spark, ODD + ["call +1 (555) 555-0100 now"])
+    rows = texts.select("doc_id", personal_data.find_personal_data(F.col("text"), tagger, spark)
+                        .alias("found")).collect()
+    assert [r.doc_id for r in rows if r.found.standard] == [len(ODD)]
+    assert personal_data.train_tagger(texts.limit(0)) is None
+
+
+def test_toxicity_on_unseen_posts(spark):
+    """Made-up posts, a few of them with an insult; labels and texts have gaps."""
+    draw = random.Random(14)
+    insults = ["grobbly", "snarfed", "wuzzled"]
+    texts = [" ".join(draw.choices(WORDS, k=30) + [draw.choice(insults)] * (k % 6 == 0))
+             for k in range(900)]
+    docs = frame(spark, texts + ODD)
+    labels = spark.createDataFrame([(k, int(k % 6 == 0)) for k in range(600)] + [(901, None), (5000, 1)],
+                                   "doc_id long, toxic int")
+    model = toxicity.train_toxicity(docs, labels)
+    scores = {r.doc_id: r.score for r in docs.select("doc_id", toxicity.toxicity_score(
+        F.col("text"), model, spark).alias("score")).collect()}
+    assert len(scores) == len(texts) + len(ODD) and all(0 <= s <= 1 for s in scores.values())
+    unseen = range(600, 900)
+    assert sum(scores[k] >= 0.5 for k in unseen if k % 6 == 0) >= 0.9 * 50
+    assert sum(scores[k] >= 0.5 for k in unseen if k % 6) <= 0.05 * 250
+    assert toxicity.train_toxicity(docs, labels.limit(0)).score("any") == 0.5
