@@ -3,7 +3,9 @@
 A set-similarity join with prefix filtering, for full containment: a document
 can hold a window of benchmark words only if it holds the window's rarest
 word. Only those words are joined. Each hit is then bounded by its position
-(the whole window must fit into the document) and compared word by word.
+(the whole window must fit into the document) and compared word by word. Where
+the join has to shuffle, it moves places of words only, and the texts are
+fetched for the windows that may lie there.
 """
 
 from __future__ import annotations
@@ -63,6 +65,60 @@ def _covered(spans: Column) -> Column:
         lambda acc: acc["total"]).cast("long")
 
 
+def _occurrences_in_place(texts: DataFrame, anchors: DataFrame, window_words: int) -> DataFrame:
+    """Where windows occur in the texts (``row``, ``id``, ``words``), found by tasks that
+    hold all ``anchors``.
+
+    Columns ``row``, ``id``, ``n`` (words of the text), ``hit``, ``span`` and ``items``. Each
+    text also has a row without a hit.
+    """
+    reach = window_words - 1
+    first = F.greatest(F.col("pos") - reach, F.lit(0))
+    places = (texts.select("row", "id", "words", F.posexplode_outer("words").alias("pos", "word"))
+              .select("row", "id", "pos", "word", F.size("words").alias("n"),
+                      F.slice("words", first + 1, F.lit(2 * reach + 1)).alias("around")))
+    start = F.col("pos") - F.col("offset")
+    end = start + F.size("window")
+    same = F.slice("around", start - first + 1, F.size("window")) == F.col("window")
+    hit = F.when((start >= 0) & (end <= F.col("n")), same)
+    # The first position of every document passes, so that each gets its row.
+    return (places.join(F.broadcast(anchors), "word", "left")
+            .select("row", "id", "n", "pos", F.coalesce(hit, F.lit(False)).alias("hit"),
+                    F.struct(start.alias("start"), end.alias("end")).alias("span"), "items")
+            .filter("hit OR pos = 0 OR pos IS NULL"))
+
+
+def _occurrences_by_shuffle(texts: DataFrame, anchors: DataFrame, window_words: int) -> DataFrame:
+    """The same for any number of ``anchors``.
+
+    Words are shuffled with their place and hashes of the words next to them, which
+    rule out nearly all places but the right ones.
+    """
+    texts = texts.checkpoint()  # fixes the row numbers
+
+    def beside(words: str, at: str, step: int) -> Column:
+        return F.xxhash64(F.get(words, F.col(at) + step))
+
+    places = (texts.select("row", "words", F.posexplode("words").alias("pos", "word"))
+              .select("row", F.size("words").alias("n"), "pos", "word",
+                      beside("words", "pos", -1).alias("before"),
+                      beside("words", "pos", 1).alias("after")))
+    last = F.size("window") - 1
+    start = F.col("pos") - F.col("offset")
+    fits = ((start >= 0) & (start + last < F.col("n"))
+            & ((F.col("offset") == 0) | (beside("window", "offset", -1) == F.col("before")))
+            & ((F.col("offset") == last) | (beside("window", "offset", 1) == F.col("after"))))
+    maybe = (places.join(anchors, "word").filter(fits)
+             .select("row", "n", start.alias("start"), "window", "items"))
+    hits = (maybe.join(texts.select("row", "id", "words"), "row")
+            .filter(F.slice("words", F.col("start") + 1, F.size("window")) == F.col("window"))
+            .select("row", "id", "n", F.lit(True).alias("hit"),
+                    F.struct("start", (F.col("start") + F.size("window")).alias("end")).alias("span"),
+                    "items"))
+    return texts.select("row", "id", F.size("words").alias("n"), F.lit(False).alias("hit")).unionByName(
+        hits, allowMissingColumns=True)
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                             text_col: str = "text", item_col: str = "item_id",
                             item_text_col: str = "text",
@@ -95,20 +151,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
                        "window", "items")
                .checkpoint())
 
-    reach = window_words - 1
-    first = F.greatest(F.col("pos") - reach, F.lit(0))
-    places = (texts.select("row", "id", "words", F.posexplode_outer("words").alias("pos", "word"))
-              .select("row", "id", "pos", "word", F.size("words").alias("n"),
-                      F.slice("words", first + 1, F.lit(2 * reach + 1)).alias("around")))
-    start = F.col("pos") - F.col("offset")
-    end = start + F.size("window")
-    same = F.slice("around", start - first + 1, F.size("window")) == F.col("window")
-    hit = F.when((start >= 0) & (end <= F.col("n")), same)
-    # The first position of every document passes, so that each gets its row.
-    rows = (places.join(hint(anchors), "word", "left")
-            .select("row", "id", "n", "pos", F.coalesce(hit, F.lit(False)).alias("hit"),
-                    F.struct(start.alias("start"), end.alias("end")).alias("span"), "items")
-            .filter("hit OR pos = 0 OR pos IS NULL"))
+    find = _occurrences_in_place if small else _occurrences_by_shuffle
+    rows = find(texts, anchors, window_words)
     found = rows.groupBy("row", "id").agg(
         F.first("n").cast("long").alias("n_words"),
         _covered(F.sort_array(F.collect_set(F.when(F.col("hit"), F.col("span"))))).alias("n_hit"),

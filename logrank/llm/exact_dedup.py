@@ -3,8 +3,8 @@
 The normalised texts are range-partitioned by sampled splitters and sorted
 within each partition by Spark's external sort, so equal texts lie next to
 each other and neighbouring rows are compared in full. A text that occurs very
-often is split into runs by document id, so that no task holds a whole hot
-group; the runs of one text are then reunited by its SHA-256 digest.
+often, or is long and occurs often, is split into runs by document id, so that
+no task holds a whole hot group; the runs of one text are then reunited by its SHA-256 digest.
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ from logrank.session import state_root
 
 OTHER_SPACES = ("\t", "\n", "\x0b", "\x0c", "\r")
 
-# Copies of one text that are sorted as one run. There are at most
-# (rows / RUN_ROWS) texts with more copies than that.
+# Copies of one text that are sorted as one run, by number and by total size. There are
+# at most (rows / RUN_ROWS) + (bytes of all texts / RUN_BYTES) texts that need more runs.
 RUN_ROWS = 5_000
+RUN_BYTES = 64 << 20
 
 START_CHARS = 32
 
@@ -38,7 +39,7 @@ def normalised_text(text: Column) -> Column:
 
 
 def group_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       run_rows: int = RUN_ROWS) -> DataFrame:
+                       run_rows: int = RUN_ROWS, run_bytes: int = RUN_BYTES) -> DataFrame:
     """The group of equal texts each document belongs to.
 
     Returns one row per input row: the id, ``keep_id`` (smallest id of the
@@ -49,9 +50,10 @@ def group_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     state_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), normalised_text(F.col(text_col)).alias("norm"))
-    hot = (texts.groupBy(F.xxhash64("norm").alias("mark")).count()
-           .filter(F.col("count") > run_rows)
-           .select("mark", F.ceil(F.col("count") / run_rows).alias("runs"))
+    runs = F.ceil(F.greatest(F.col("n") / run_rows, F.col("bytes") / run_bytes))
+    hot = (texts.groupBy(F.xxhash64("norm").alias("mark"))
+           .agg(F.count("*").alias("n"), F.sum(F.octet_length("norm")).alias("bytes"))
+           .select("mark", F.least("n", runs).alias("runs")).filter("runs > 1")
            .checkpoint())
     spread = join_small(texts.withColumn("mark", F.xxhash64("norm")), hot, "mark", "left",
                         MAX_BROADCAST_ROWS)

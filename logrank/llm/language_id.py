@@ -4,7 +4,7 @@ Each language has an interpolated Kneser-Ney model of character trigrams. The
 models share sorted arrays of n-gram hashes with one log-probability per
 language, so one search scores a character in all of them. A text gets the
 language with the lowest cross-entropy per character. It is rejected where
-that exceeds what the training texts of the language show.
+that is far above what labelled texts show that the models were not fitted to.
 """
 
 from __future__ import annotations
@@ -27,7 +27,10 @@ UNKNOWN = "und"
 DOCS_PER_LANGUAGE = 2_000  # training texts of each language, about
 SCORED_CHARS = 1 << 19  # characters scored at once
 MIN_LETTERS = 40  # shorter texts are never rejected: their cross-entropy varies too much
-MARGIN = 1.0  # nats above the training texts' 99.9% quantile that are still accepted
+CALIBRATION_PARTS = 5  # one in so many training texts sets the limits instead of the models
+# Accepted distance from a language's median cross-entropy, as a multiple of the one that
+# 99.9% of the calibration texts keep to.
+TOLERANCE = 1.5
 DISCOUNT = 0.75
 MIX = np.uint64(0x9E3779B97F4A7C15)
 GAP = 32  # stands for everything that is no letter
@@ -185,16 +188,19 @@ def fit_counts(languages: list[str], keys: np.ndarray, counts: np.ndarray) -> La
 
 def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          lang_col: str = "lang",
-                         docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
+                         docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel | None:
     """Fits the models on about ``docs_per_language`` labelled texts of each language.
 
     Rows without text or language are skipped. Trigrams are counted on the
-    executors; the driver gets one row per trigram and language of the sample.
-    Fails when no labelled text has a letter.
+    executors; the driver gets one row per trigram and language of the sample,
+    and one number per calibration text. Returns None when no labelled text
+    has a letter.
     """
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                            F.col(lang_col).alias("lang")).filter("text IS NOT NULL")
-    sample = sample_per_class(labelled, "lang", "id", docs_per_language).checkpoint()
+    sample = sample_per_class(labelled, "lang", "id", docs_per_language).select(
+        "lang", "text", (F.pmod(F.xxhash64(F.lit("calibrate"), "id"), F.lit(CALIBRATION_PARTS)) == 0)
+        .alias("spared")).checkpoint()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in in_parts(batches):
@@ -203,10 +209,15 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                     return_counts=True)
                 yield pd.DataFrame({"lang": lang, "gram": keys.astype(np.int64), "n": n})
 
-    counted = (sample.select("lang", "text").mapInPandas(count, "lang string, gram long, n long")
-               .filter("gram != 0").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
+    def counts(texts: DataFrame) -> pd.DataFrame:
+        return (texts.select("lang", "text").mapInPandas(count, "lang string, gram long, n long")
+                .filter("gram != 0").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
+
+    counted = counts(sample.filter("NOT spared"))
+    if counted.empty:  # a handful of texts, none of which can be spared
+        counted = counts(sample)
     if counted.empty:
-        raise ValueError("no labelled text to learn languages from")
+        return None
     table = counted.pivot_table(index="gram", columns="lang", values="n", fill_value=0)
     model = fit_counts(list(table.columns), table.index.to_numpy(np.uint64), table.to_numpy(float))
 
@@ -216,18 +227,34 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
             yield pd.DataFrame({"lang": batch["lang"], "entropy": entropy.min(axis=1)})[
                 n_letters >= MIN_LETTERS]
 
-    usual = (sample.select("lang", "text").mapInPandas(surprise, "lang string, entropy double")
-             .groupBy("lang").agg(F.percentile_approx("entropy", 0.999).alias("high")).collect())
-    highest = {r["lang"]: r["high"] + MARGIN for r in usual}
-    model.limits = np.array([highest.get(lang, np.inf) for lang in model.languages])
+    usual = (sample.filter("spared").select("lang", "text")
+             .mapInPandas(surprise, "lang string, entropy double").toPandas())
+    model.limits = acceptance_limits(usual, model.languages)
     return model
 
 
-def identify_language(text: Column, model: LanguageModel, session) -> Column:
+def acceptance_limits(usual: pd.DataFrame, languages: list[str]) -> np.ndarray:
+    """The highest accepted cross-entropy per language, from calibration texts (``lang``,
+    ``entropy``). A language without any accepts every text."""
+    if usual.empty:
+        return np.full(len(languages), np.inf)
+    by_lang = usual.groupby("lang")["entropy"]
+    # Outliers are rare, so all languages together show how far they go.
+    reach = (usual["entropy"] - by_lang.transform("median")).quantile(0.999)
+    return by_lang.median().reindex(languages, fill_value=np.inf).to_numpy() + TOLERANCE * reach
+
+
+def identify_language(text: Column, model: LanguageModel | None, session) -> Column:
     """Struct of ``lang_pred``, ``score`` (0 to 1) and ``rejected`` for each text.
 
     A null text or one without a letter is ``und``, has score 0 and is rejected.
+    Without a model every text is ``und`` with score 0, and those with letters
+    are not rejected: there is no language to compare them with.
     """
+    if model is None:
+        no_letters = ~F.coalesce(text, F.lit("")).rlike(r"\p{L}")
+        return F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+                        no_letters.alias("rejected"))
     shared = session.sparkContext.broadcast(model)
 
     @pandas_udf("lang_pred string, score double, rejected boolean")

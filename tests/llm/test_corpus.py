@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 import random
 import re
+import zipfile
 
 import numpy as np
 import pytest
@@ -14,8 +16,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from logrank.llm import exact_dedup, language_id, near_dedup, packed_tokens, personal_data
-from logrank.llm import pieces, tool_calls, toxicity, web_archives
+from logrank.llm import decontamination, exact_dedup, language_id, near_dedup, packed_tokens
+from logrank.llm import personal_data, pieces, tool_calls, toxicity, web_archives
 from logrank.llm.components import connected_components
 from logrank.llm.decontamination import find_benchmark_passages
 from logrank.llm.files import one_per_task
@@ -46,11 +48,12 @@ def frame(spark, texts, name="doc_id"):
     return spark.createDataFrame(rows, f"{name} long, text string, mark string, count int")
 
 
-@pytest.mark.parametrize("run_rows", [1, 5000])
-def test_exact_copies(spark, run_rows):
+@pytest.mark.parametrize("run_rows, run_bytes", [(1, 1 << 20), (5000, 300), (5000, 1 << 20)])
+def test_exact_copies(spark, run_rows, run_bytes):
     texts = ODD + made_up_texts(1) * 3
     plain = [re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for t in texts]
-    found = exact_dedup.group_exact_copies(frame(spark, texts), run_rows=run_rows).collect()
+    found = exact_dedup.group_exact_copies(frame(spark, texts), run_rows=run_rows,
+                                          run_bytes=run_bytes).collect()
     assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in found) == [
         (k, plain.index(t), plain.count(t), plain.index(t) == k) for k, t in enumerate(plain)]
     assert exact_dedup.group_exact_copies(frame(spark, [])).count() == 0
@@ -103,7 +106,9 @@ def test_components_of_a_long_chain(spark, edges_per_task):
     assert connected_components(edges.limit(0), edges_per_task).count() == 0
 
 
-def test_benchmark_passages(spark):
+@pytest.mark.parametrize("broadcast_windows", [0, 300_000])
+def test_benchmark_passages(spark, monkeypatch, broadcast_windows):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", broadcast_windows)
     draw = random.Random(3)
     items = [" ".join(draw.choices(WORDS, k=n)) for n in (30, 12, 10, 4)] + ["", None]
     texts = ODD + made_up_texts(5, 30) + [
@@ -183,7 +188,7 @@ def test_web_archives_round_trip(spark, scratch):
     pages = spark.createDataFrame([(k, None if k == 2 else f"http://a.test/{k}", h)
                                    for k, h in enumerate(htmls)], "page_id long, url string, html string")
     packages = web_archives.write_archives(pages.repartition(3), scratch)
-    rows = sorted(web_archives.read_archives(packages).drop("url").collect())
+    rows = sorted(web_archives.read_archives(packages).drop("record_id", "url").collect())
     bodies = [(h or "").encode() for h in htmls]
     for k, row in enumerate(rows):
         first = bodies.index(bodies[k])
@@ -196,6 +201,46 @@ def test_web_archives_round_trip(spark, scratch):
         web_archives.write_archives(pages.limit(0), scratch)).count() == 0
 
 
+def test_packages_of_other_writers(spark, scratch):
+    """Two archives, one not compressed, with other kinds of records and plain headers."""
+    def record(kind: str, name: str, body: bytes, *more: str) -> bytes:
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{name}>",
+                f"content-length:{len(body)}", *more]
+        return "\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
+
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    archives = {
+        "one.warc.gz": [gzip.compress(r) for r in (
+            record("warcinfo", "a", b"software: made up"),
+            record("response", "b", http + b"<p>b</p>", "WARC-Target-URI: http://b.test/"))],
+        "two.warc": [record("resource", "c", b"plain"),
+                     record("revisit", "d", http, "WARC-Refers-To: <urn:uuid:b>")]}
+
+    def package(name: str, indexed: list[str], how=zipfile.ZIP_STORED):
+        lines = ["!meta {}"]
+        path = os.path.join(scratch, name)
+        with zipfile.ZipFile(path, "w", how) as out:
+            out.writestr("datapackage.json", "{}", zipfile.ZIP_DEFLATED)
+            for archive, records in archives.items():
+                out.writestr(f"archive/{archive}", b"".join(records))
+                at = 0
+                for r in records if archive in indexed else []:
+                    lines.append("test,b)/ 2026 " + json.dumps(
+                        {"filename": archive, "offset": str(at), "length": str(len(r))}))
+                    at += len(r)
+            out.writestr("indexes/index.cdx.gz", gzip.compress("\n".join(lines).encode()))
+        return spark.createDataFrame([(path,)], "uri string")
+
+    rows = web_archives.read_archives(package("all.wacz", list(archives))).collect()
+    assert sorted((r.record_id[-2], r.record_type, r.payload_bytes, r.payload) for r in rows) == [
+        ("b", "response", 8, b"<p>b</p>"), ("c", "resource", 5, b"plain"), ("d", "revisit", None, None)]
+    assert {r.page_id for r in rows} == {None}
+    for damaged in (package("lost.wacz", ["two.warc"]),
+                    package("packed.wacz", list(archives), zipfile.ZIP_DEFLATED)):
+        with pytest.raises(ValueError):
+            list(web_archives.read_records(damaged.first().uri))
+
+
 def test_languages_and_rejection(spark):
     draw = random.Random(8)
     # Two made-up languages with syllables of their own.
@@ -213,6 +258,10 @@ def test_languages_and_rejection(spark):
     assert [f.lang_pred for f in found[:5]] == ["aa", "bb", "und", "und", "und"]
     assert [f.rejected for f in found] == [False, False, True, True, True, True]
     assert all(0 <= f.score <= 1 for f in found)
+    assert language_id.train_language_model(docs.limit(0)) is None
+    unknown = frame(spark, ["text", "12 !", None]).orderBy("doc_id").select(
+        language_id.identify_language(F.col("text"), None, spark).alias("f")).collect()
+    assert [tuple(r.f) for r in unknown] == [("und", 0.0, False), ("und", 0.0, True), ("und", 0.0, True)]
 
 
 def test_toxicity_ignores_group_mentions():
