@@ -30,7 +30,7 @@ MIN_LETTERS = 40  # shorter texts are never rejected: their cross-entropy varies
 CALIBRATION_PARTS = 5  # one in so many training texts sets the limits instead of the models
 # Accepted distance from a language's median cross-entropy, as a multiple of the one that
 # 99.9% of the calibration texts keep to.
-TOLERANCE = 1.5
+TOLERANCE = 2
 DISCOUNT = 0.75
 MIX = np.uint64(0x9E3779B97F4A7C15)
 GAP = 32  # stands for everything that is no letter
