@@ -131,3 +131,15 @@ def test_balanced_ranking_splits_a_hot_window(spark):
     balanced = ranking.rank_per_window_balanced(counts, partitions=8)
     plain = ranking.rank_per_window(counts)
     assert sorted(balanced.collect()) == sorted(plain.collect())
+
+
+def test_sliding_counts_stay_together_until_the_end(spark):
+    """Windows with equal counts are one row, and few of them are spread out for a top N."""
+    rows = [(f"/u{i:03d}", T + 1) for i in range(200)] + [("/u007", T + 2), ("/u007", T + 2 * H)]
+    runs = windows.sliding_runs(_events(spark, rows), "1 hour", "5 minutes")
+    assert runs.count() == 201
+    assert ranking.top_runs(runs, 3).count() == 4
+    counts = windows.sliding_counts(_events(spark, rows), "1 hour", "5 minutes", panes=False)
+    got = ranking.top_n_sliding(runs, 3, "5 minutes")
+    assert sorted(map(tuple, got.collect())) == sorted(
+        map(tuple, ranking.top_n(counts, 3).collect()))
