@@ -122,7 +122,9 @@ def rank_urls_per_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_trending_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The live job's top 10 per sliding hour, run on the log files."""
-    return ranking.top_n(sliding_url_counts(spark, folder), LIVE_TOP)
+    runs = windows.sliding_runs(file_lines_parsed(spark, folder), LIVE_SIZE, LIVE_SLIDE,
+                                accepted=parsing.ACCEPTED)
+    return ranking.top_n_sliding(runs, LIVE_TOP, LIVE_SLIDE)
 
 
 def top_urls_per_window_array(spark: SparkSession, folder: str) -> DataFrame:
