@@ -376,3 +376,28 @@ def test_batches_without_closed_windows_write_nothing(spark, scratch):
     for folder in ("ranked", "reports"):
         assert [f for f in os.listdir(os.path.join(out, folder)) if f.startswith("batch_id")] == [
             "batch_id=1"]
+
+
+def test_open_windows_hold_a_row_per_pane(spark, scratch):
+    """An event is kept once, not once per window, also after panes are merged."""
+    from logrank.streaming import open_windows
+
+    kept = open_windows.OpenWindows(os.path.join(scratch, "open"), "1 hour", "5 minutes",
+                                    "5 seconds")
+
+    def add(batch_id, *times):
+        rows = [(T + ms, "/a") for ms in times]
+        events = spark.createDataFrame(rows, "ms long, url string").select(
+            F.timestamp_millis("ms").alias("event_time"), "url")
+        runs = kept.closed(events, batch_id)
+        return None if runs is None else [
+            ((r.first_end - T) // 60000, (r.past_end - T) // 60000, r["count"])
+            for r in runs.orderBy("first_end").collect()]
+
+    assert add(0, 1, 2, 3) == []
+    panes = spark.read.parquet(os.path.join(scratch, "open", "panes", "*"))
+    assert [r.n for r in panes.collect()] == [3]
+    assert add(1, 11 * 60000) == [(5, 15, 3)]
+    assert add(1, 11 * 60000) == [(5, 15, 3)]  # the same batch run again
+    assert add(2, 4, 3 * H) == [(15, 65, 5), (65, 75, 1)]
+    assert kept.late == 1
