@@ -60,8 +60,8 @@ def merged_runs(runs: DataFrame, keys: list[str]) -> DataFrame:
     joins = ((F.lag("last").over(order) + 1 == F.col("first"))
              & (F.lag("kind").over(order) == F.col("kind")))
     starts = runs.withColumn("start", F.when(~F.coalesce(joins, F.lit(False)), F.col("first")))
-    return (starts.withColumn("start", F.max("start").over(order)).groupBy(*keys, "start")
-            .agg(F.max("last").alias("last"), F.first("kind").alias("kind"))
+    return (starts.withColumn("start", F.max("start").over(order)).groupBy(*keys, "start", "kind")
+            .agg(F.max("last").alias("last"))
             .withColumnRenamed("start", "first"))
 
 

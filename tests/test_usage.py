@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
+from logrank import session
 from logrank.operators import sequences
 from logrank.plans import topic, usage, usage_sql
 from tests.brute import parse
@@ -70,3 +71,12 @@ def test_bursts_may_start_anywhere(spark):
         [("a", t) for t in (-3, 0, 0, 9, 10, 11, 30)] + [("b", 5), ("b", 16)], "ip string, ms long")
     got = sorted(map(tuple, sequences.busiest_moments(events, "ip", "ms", 10).collect()))
     assert got == [("a", 7, 3, -3), ("b", 2, 1, 5)]
+
+
+def test_more_log_lines_are_put_in_order_by_more_tasks(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1000)
+    tasks = -(-usage.log_lines(spark, sf_small).count() // 1000)
+    faults = usage.log_delivery_faults(spark, sf_small)
+    plan = faults._jdf.queryExecution().optimizedPlan().toString()
+    assert tasks > 8 and f"], {tasks}\n" in plan
+    assert rows_of(faults) == duck_rows(duck_for(sf_small), usage_sql.LOG_DELIVERY_FAULTS)
