@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from logrank.functions.timeutil import HOUR_MS
+from logrank.functions.timeutil import HOUR_MS, duration_ms
 from logrank.operators import heavy_hitters, parsing, ranking, windows
 from logrank.operators.joins import join_small
 from logrank.operators.reports import reports_from_ranked
 from logrank.plans.topic import LOG_TOPIC
-from logrank.session import new_run_folder, state_root
+from logrank.session import new_run_folder, partitions_for, state_root
 from logrank.sources.console import print_reports
 from logrank.sources import kafka
 from logrank.sources.logs import write_log_lines
@@ -116,8 +116,14 @@ def hourly_request_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_urls_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """Every URL of every sliding hour, ranked; a busy window is split across
-    tasks rather than sorted by one."""
-    return ranking.rank_per_window_balanced(sliding_url_counts(spark, folder))
+    tasks rather than sorted by one, and a larger table over more tasks."""
+    state_root(spark)
+    runs = windows.sliding_runs(file_lines_parsed(spark, folder), LIVE_SIZE, LIVE_SLIDE,
+                                accepted=parsing.ACCEPTED).checkpoint()
+    slide_ms = duration_ms(LIVE_SLIDE)
+    rows = runs.agg(F.sum(F.col("past_end") - F.col("first_end"))).first()[0] or 0
+    return ranking.rank_per_window_balanced(
+        windows.each_window(runs, slide_ms), partitions=partitions_for(spark, rows // slide_ms))
 
 
 def file_trending_urls(spark: SparkSession, folder: str) -> DataFrame:

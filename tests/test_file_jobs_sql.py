@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from logrank import session
 from logrank.plans import files, files_sql
 from tests.helpers import duck_for, duck_rows, rows_of
 
@@ -25,3 +26,11 @@ def test_job_matches_sql(spark, data_root, folder_name, name):
     got = rows_of(getattr(files, name)(spark, folder))
     assert len(got) == len(expected)
     assert got == expected
+
+
+def test_more_windows_and_urls_are_ranked_by_more_tasks(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10_000)
+    expected = duck_rows(duck_for(sf_small), files_sql.RANK_URLS_PER_WINDOW)
+    ranked = files.rank_urls_per_window(spark, sf_small)
+    assert ranked.rdd.getNumPartitions() >= len(expected) // 10_000 > 8
+    assert rows_of(ranked) == expected
